@@ -90,13 +90,14 @@ def weekday_name(ts: Column | str) -> Column:
     """English weekday name (``Monday`` ... ``Sunday``) of the UTC start."""
     idx_monday_first = F.pmod(_weekday_index_sunday_first(ts) + F.lit(6), F.lit(7))
     names = F.array(*[F.lit(d) for d in WEEKDAYS_MONDAY_FIRST])
-    return F.element_at(names, (idx_monday_first + 1).cast("int"))
+    return F.when(_col(ts).isNotNull(), F.element_at(names, (idx_monday_first + 1).cast("int")))
 
 
 def weekday_abbrev(ts: Column | str) -> Column:
     """English weekday abbreviation (``Sun`` ... ``Sat``) of the UTC start."""
     names = F.array(*[F.lit(d) for d in WEEKDAY_ABBREVS_SUNDAY_FIRST])
-    return F.element_at(names, (_weekday_index_sunday_first(ts) + 1).cast("int"))
+    return F.when(_col(ts).isNotNull(),
+                  F.element_at(names, (_weekday_index_sunday_first(ts) + 1).cast("int")))
 
 
 def weekday_index(day_name: Column | str) -> Column:
