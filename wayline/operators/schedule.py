@@ -128,41 +128,63 @@ def top_hourly_place(hourly: DataFrame, by=BY_SUBJECT) -> DataFrame:
     )
 
 
-def week_grid(counts: DataFrame, by=BY_SUBJECT) -> DataFrame:
-    """All 168 slots of every history that has a schedule visit."""
-    days = F.array(*[F.lit(d) for d in WEEKDAYS_MONDAY_FIRST])
-    return (
-        counts.select(*by).distinct()
-        .select(*by, F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_slot"))
-        .select(
-            *by,
-            F.element_at(days, (F.col("_slot") / 24).cast("int") + 1).alias("day_of_week"),
-            (F.col("_slot") % 24).cast("int").alias("hour"),
-        )
-    )
-
-
 def weekly_schedule(counts: DataFrame, by=BY_SUBJECT) -> DataFrame:
-    """168 rows per history: day_of_week, hour, place and fill_source."""
+    """168 rows per history: day_of_week, hour, place and fill_source.
+
+    A linear chain of shrinking aggregates, with no joins, so the documents are
+    parsed once: (hour, place) totals with per-weekday counts, then one row per
+    hour with its top place and each weekday's modal place and visit count, then
+    one row per history holding at most 24 hours, exploded into the 168 slots.
+    """
     by = list(by)
-    slots = slot_modal_place(counts, by).withColumnRenamed("place", "slot_place")
-    top = top_hourly_place(hourly_place_counts(counts, by), by).select(
-        *by, "hour", F.col("place").alias("hour_place"))
-    grid = week_grid(counts, by)
-    joined = (
-        grid.join(slots, [*by, "day_of_week", "hour"], "left")
-        .join(top, [*by, "hour"], "left")
+    named = F.col("place").isNotNull()
+    per_place = counts.groupBy(*by, "hour", "place").agg(
+        F.sum("n").alias("n_hour"),
+        F.min("first_seen").alias("first_seen"),
+        *[F.sum(F.when(F.col("day_of_week") == d, F.col("n"))).alias(f"n_{i}")
+          for i, d in enumerate(WEEKDAYS_MONDAY_FIRST)],
+    )
+    days = range(len(WEEKDAYS_MONDAY_FIRST))
+    top = F.struct((-F.col("n_hour")).alias("neg_n"), F.col("first_seen"), F.col("place"))
+    per_hour = per_place.groupBy(*by, "hour").agg(
+        F.min(F.when(named, top)).alias("_top"),
+        *[F.sum(f"n_{i}").alias(f"visits_{i}") for i in days],
+        *[F.min(F.when(named & F.col(f"n_{i}").isNotNull(),
+                       F.struct((-F.col(f"n_{i}")).alias("neg_n"), F.col("place"))))
+          .alias(f"best_{i}") for i in days],
     )
-    observed = F.col("n_visits").isNotNull()
+    hour_info = F.struct(
+        F.col("_top.place").alias("top_place"),
+        F.array(*[F.col(f"visits_{i}") for i in days]).alias("visits"),
+        F.array(*[F.col(f"best_{i}.place") for i in days]).alias("best"),
+    )
+    per_history = per_hour.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", hour_info))).alias("_hours"))
+    slot = F.col("_slot")
+    day_idx = (slot / 24).cast("int")
+    info = F.try_element_at(F.col("_hours"), (slot % 24).cast("int"))
+    n_visits = F.element_at(info["visits"], day_idx + 1)
+    slot_place = F.element_at(info["best"], day_idx + 1)
+    hour_place = info["top_place"]
+    observed = n_visits.isNotNull()
     fill = (
-        F.when(observed & F.col("slot_place").isNotNull(), "observed")
+        F.when(observed & slot_place.isNotNull(), "observed")
         .when(observed, "unnamed")
-        .when(F.col("hour_place").isNotNull(), "fallback")
+        .when(hour_place.isNotNull(), "fallback")
         .otherwise("empty")
     )
-    place = F.when(observed, F.col("slot_place")).otherwise(F.col("hour_place"))
-    return joined.select(*by, "day_of_week", "hour", place.alias("place"),
-                         fill.alias("fill_source"))
+    day_names = F.array(*[F.lit(d) for d in WEEKDAYS_MONDAY_FIRST])
+    return (
+        per_history.select(*by, "_hours",
+                           F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_slot"))
+        .select(
+            *by,
+            F.element_at(day_names, day_idx + 1).alias("day_of_week"),
+            (slot % 24).cast("int").alias("hour"),
+            F.when(observed, slot_place).otherwise(hour_place).alias("place"),
+            fill.alias("fill_source"),
+        )
+    )
 
 
 def pivot_schedule(schedule: DataFrame, by=BY_SUBJECT) -> DataFrame:
@@ -176,20 +198,24 @@ def pivot_schedule(schedule: DataFrame, by=BY_SUBJECT) -> DataFrame:
 
 def place_codes(schedule: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """Attach place_code: the history's distinct places numbered from 0 in order of
-    first appearance, Monday hour 0 through Sunday hour 23; NULL stays NULL."""
+    first appearance, Monday hour 0 through Sunday hour 23; NULL stays NULL.
+
+    One aggregate per history collects its 168 slots (a fixed, small bound), so the
+    codes come from array functions instead of a self-join.
+    """
     by = list(by)
     slot_index = weekday_index("day_of_week") * 24 + F.col("hour")
-    firsts = (
-        schedule.filter(F.col("place").isNotNull())
-        .groupBy(*by, "place").agg(F.min(slot_index).alias("_first"))
-    )
-    codes = firsts.select(
-        *by, "place",
-        (F.row_number().over(Window.partitionBy(*by).orderBy("_first")) - 1)
-        .cast("int").alias("place_code"),
-    )
-    return schedule.join(codes, [*by, "place"], "left").select(
-        *by, "day_of_week", "hour", "place", "place_code")
+    slots = schedule.groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct(slot_index.alias("i"), "day_of_week", "hour",
+                                             "place"))).alias("_slots"))
+    ordered = F.filter(F.array_distinct(F.transform("_slots", lambda x: x["place"])),
+                       lambda p: p.isNotNull())
+    exploded = slots.select(*by, ordered.alias("_places"), F.explode("_slots").alias("_s"))
+    code = F.when(F.col("_s.place").isNotNull(),
+                  (F.array_position("_places", F.col("_s.place")) - 1).cast("int"))
+    return exploded.select(*by, F.col("_s.day_of_week").alias("day_of_week"),
+                           F.col("_s.hour").alias("hour"), F.col("_s.place").alias("place"),
+                           code.alias("place_code"))
 
 
 def fill_counts(schedule: DataFrame, by=BY_SUBJECT) -> DataFrame:
