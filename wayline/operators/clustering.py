@@ -8,16 +8,18 @@ the data to the distinct places a person visited.
 Lloyd's algorithm runs as Spark jobs over all histories together, never collecting a
 history into one task:
 
-* the current assignment is a table of weighted points with a ``cluster`` column;
-* centres are weighted means per (history, cluster) -- an aggregate that reduces
-  map-side -- packed into one row of k centres per history;
-* points are joined with their history's centres (one small row per history) and
-  move to the nearest centre, ties to the lower cluster number;
+* the state is one small row per history holding its k centres (and the previous
+  ones);
+* each step joins the weighted points with their history's row, moves every point
+  to its nearest centre (ties to the lower cluster number) and averages the clusters
+  into new centres with fixed-width conditional sums, a hash aggregate that reduces
+  map-side; the same pass counts points whose nearest centre changed;
 * an empty cluster is re-seeded with the points farthest from their centres;
-* the loop stops when no point moves, which is a converged partition: every cluster
-  non-empty, each centre the mean of its points, each point no farther from its own
-  centre than from any other.  Each iteration's assignment is checkpointed to the
-  session's checkpoint folder, which bounds the plan and survives executor loss.
+* the loop stops when no point's nearest centre changes, which is a converged
+  partition: every cluster non-empty, each centre the mean of its points, each point
+  no farther from its own centre than from any other.  The per-history state is
+  written to the session's checkpoint folder each step, which bounds the plan and
+  survives executor loss; the points stay cached.
 
 Initial centres are k distinct points per history picked by a seeded hash, so
 results are repeatable.  Clusters are numbered 1..k by ascending centre longitude,
@@ -48,50 +50,71 @@ def groups_by_distinct_points(wpoints: DataFrame, by: list[str]) -> DataFrame:
     return wpoints.groupBy(*by).agg(F.count("*").alias("n_distinct_points"))
 
 
-def _initial_assignment(wpoints: DataFrame, by: list[str], k: int, seed: int) -> DataFrame:
+def _initial_centres(wpoints: DataFrame, by: list[str], k: int, seed: int) -> DataFrame:
+    """k distinct points per history, picked by a seeded hash, as packed centres."""
     order = F.xxhash64(F.lit(seed), X, Y)
     w = Window.partitionBy(*by).orderBy(order, X, Y)
     seeds = (
         wpoints.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") <= k)
-        .select(*by, F.col("_rn").cast("int").alias("cluster"),
-                F.col(X).alias("cx"), F.col(Y).alias("cy"), F.lit(1.0).alias("cw"))
+        .select(*by, F.struct(F.col("_rn").cast("int").alias("cluster"),
+                              F.col(X).alias("cx"), F.col(Y).alias("cy")).alias("_c"))
     )
-    return _assign(wpoints.withColumn("cluster", F.lit(0)), _pack(seeds, by), by, k)
+    return seeds.groupBy(*by).agg(F.sort_array(F.collect_list("_c")).alias("_centres"))
 
 
-def _centres(assignment: DataFrame, by: list[str]) -> DataFrame:
-    return assignment.groupBy(*by, "cluster").agg(
-        (F.sum(F.col(W) * F.col(X)) / F.sum(W)).alias("cx"),
-        (F.sum(F.col(W) * F.col(Y)) / F.sum(W)).alias("cy"),
-        F.sum(W).alias("cw"),
-    )
-
-
-def _pack(centres: DataFrame, by: list[str]) -> DataFrame:
-    """One row per history holding its centres as an array sorted by cluster."""
-    return centres.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct("cluster", "cx", "cy"))).alias("_centres"))
-
-
-def _nearest(k: int) -> Column:
+def _nearest(centres: str, k: int) -> Column:
+    """(squared distance, cluster) of the nearest centre; ties to the lower cluster."""
     cands = []
     for i in range(k):
-        c = F.element_at(F.col("_centres"), i + 1)
+        c = F.element_at(F.col(centres), i + 1)
         d = (F.col(X) - c["cx"]) ** 2 + (F.col(Y) - c["cy"]) ** 2
-        cands.append(F.when(c.isNotNull(), F.struct(d.alias("d"), c["cluster"].alias("c"))))
+        cands.append(F.when(c["cx"].isNotNull(), F.struct(d.alias("d"), c["cluster"].alias("c"))))
     return F.least(*cands)
 
 
-def _assign(assignment: DataFrame, packed: DataFrame, by: list[str], k: int) -> DataFrame:
-    joined = assignment.join(packed, by)
-    best = _nearest(k)
-    return joined.select(
-        *by, X, Y, W,
-        F.col("cluster").alias("_previous"),
-        best["c"].alias("cluster"),
-        best["d"].alias("_dist"),
-    )
+def _packed_sums(assigned: DataFrame, by: list[str], k: int, extra: list[Column]) -> DataFrame:
+    """Per history, weighted coordinate sums of each cluster as fixed-width columns
+    (a hash aggregate that reduces map-side), turned into the packed centres."""
+    sums = []
+    for i in range(1, k + 1):
+        hit = F.col("cluster") == i
+        sums += [
+            F.sum(F.when(hit, F.col(W))).alias(f"_w{i}"),
+            F.sum(F.when(hit, F.col(W) * F.col(X))).alias(f"_x{i}"),
+            F.sum(F.when(hit, F.col(W) * F.col(Y))).alias(f"_y{i}"),
+        ]
+    agg = assigned.groupBy(*by).agg(*sums, *extra)
+    centres = F.array(*[
+        F.struct(F.lit(i).alias("cluster"),
+                 (F.col(f"_x{i}") / F.col(f"_w{i}")).alias("cx"),
+                 (F.col(f"_y{i}") / F.col(f"_w{i}")).alias("cy"))
+        for i in range(1, k + 1)])
+    empty = F.size(F.filter(centres, lambda c: c["cx"].isNull()))
+    keep = [c for c in agg.columns if not c.startswith(("_w", "_x", "_y"))]
+    return agg.select(*keep, centres.alias("_centres"), empty.alias("_empty"))
+
+
+def _assign(wpoints: DataFrame, packed: DataFrame, by: list[str], k: int) -> DataFrame:
+    best = _nearest("_centres", k)
+    return wpoints.join(packed.select(*by, "_centres"), by).select(
+        *by, X, Y, W, best["c"].alias("cluster"), best["d"].alias("_dist"))
+
+
+def _step(wpoints: DataFrame, packed: DataFrame, by: list[str], k: int) -> DataFrame:
+    """One Lloyd step: assign to the current centres, average into new ones.
+
+    Also counts points whose nearest centre differs between the previous and the
+    current centres; zero means the assignment is stable (converged).
+    """
+    now, before = _nearest("_centres", k), _nearest("_prev", k)
+    joined = wpoints.join(packed.select(*by, "_centres", "_prev"), by)
+    assigned = joined.select(
+        *by, X, Y, W, now["c"].alias("cluster"),
+        (before.isNull() | (before["c"] != now["c"])).alias("_moved"))
+    nxt = _packed_sums(assigned, by, k, [F.count_if("_moved").alias("_n_moved")])
+    return nxt.join(packed.select(*by, F.col("_centres").alias("_prev")), by).select(
+        *by, "_centres", "_prev", "_empty", "_n_moved")
 
 
 def _reseed_empty(assignment: DataFrame, by: list[str], k: int) -> DataFrame:
@@ -116,6 +139,14 @@ def _reseed_empty(assignment: DataFrame, by: list[str], k: int) -> DataFrame:
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cache a small per-history table, write it to the checkpoint folder, uncache."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = reliable_checkpoint(df)
+    df.unpersist()
+    return saved
+
+
 def fit_kmeans(
     points: DataFrame,
     by: list[str],
@@ -134,36 +165,41 @@ def fit_kmeans(
     sizes = groups_by_distinct_points(wpoints, by)
     too_small = sizes.filter(F.col("n_distinct_points") < k)
     eligible = wpoints.join(sizes.filter(F.col("n_distinct_points") >= k).select(*by), by,
-                            "left_semi")
-    state = reliable_checkpoint(_initial_assignment(eligible, by, k, seed))
+                            "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    packed = _materialize(_initial_centres(eligible, by, k, seed).withColumn(
+        "_prev", F.lit(None).cast("array<struct<cluster:int,cx:double,cy:double>>")))
     converged = False
     for iteration in range(max_iter):
-        packed = _pack(_centres(state, by), by)
-        nxt = reliable_checkpoint(_assign(state.select(*by, X, Y, W, "cluster"), packed, by, k))
-        stats = nxt.groupBy(*by).agg(
-            F.count_if(F.col("_previous") != F.col("cluster")).alias("moved"),
-            F.count_distinct("cluster").alias("used"),
-        ).agg(F.sum("moved").alias("moved"), F.count_if(F.col("used") < k).alias("empty"))
-        moved, empty = stats.first()
-        state = nxt
-        if empty:
-            state = reliable_checkpoint(_reseed_empty(nxt, by, k))
+        packed = _materialize(_step(eligible, packed, by, k))
+        stats = packed.agg(F.sum("_n_moved").alias("moved"),
+                           F.count_if(F.col("_empty") > 0).alias("empty")).first()
+        if stats["empty"]:
+            assignment = _reseed_empty(_assign(eligible, packed, by, k), by, k)
+            reseeded = _packed_sums(assignment, by, k, [])
+            packed = _materialize(reseeded.join(
+                packed.select(*by, F.col("_centres").alias("_prev")), by))
             continue
-        if not moved:
+        if not stats["moved"]:
             converged = True
             log.info("k-means converged after %d iterations", iteration + 1)
             break
     if not converged:
         log.warning("k-means stopped after %d iterations without converging", max_iter)
+    labels = packed.select(*by, F.array_sort(F.transform(
+        "_centres", lambda c: F.struct(c["cx"].alias("cx"), c["cy"].alias("cy"),
+                                       c["cluster"].alias("cluster")))).alias("_order"),
+        "_centres")
+    rank = F.array_position(F.transform("_order", lambda c: c["cluster"]), F.col("cluster"))
+    best = _nearest("_centres", k)
+    final = (
+        eligible.join(labels, by)
+        .select(*by, X, Y, W, best["c"].alias("cluster"), "_order")
+        .select(*by, X, Y, W, rank.cast("int").alias("cluster"))
+    )
+    final = _materialize(final)
+    eligible.unpersist()
     wpoints.unpersist()
-    final = state.select(*by, X, Y, W, "cluster")
-    centres = _centres(final, by)
-    order = Window.partitionBy(*by).orderBy("cx", "cy", "cluster")
-    renumber = centres.select(*by, "cluster",
-                              F.row_number().over(order).cast("int").alias("_label"))
-    labelled = final.join(renumber, [*by, "cluster"]).select(
-        *by, X, Y, W, F.col("_label").alias("cluster"))
-    return labelled, too_small
+    return final, too_small
 
 
 def cluster_summary(assignment: DataFrame, by: list[str]) -> DataFrame:
