@@ -18,8 +18,15 @@ history into one task:
 * the loop stops when no point's nearest centre changes, which is a converged
   partition: every cluster non-empty, each centre the mean of its points, each point
   no farther from its own centre than from any other.  The per-history state is
-  written to the session's checkpoint folder each step, which bounds the plan and
-  survives executor loss; the points stay cached.
+  written each step as a small table below the session's checkpoint folder, which
+  cuts the lineage and survives executor loss, and the convergence counts are
+  observed during that write; the points stay cached.
+
+The state table has one row of k centres per history, so its size is known before
+the loop starts.  When it fits ``broadcast_limit_bytes`` it is broadcast to the
+points, which then never move during the iterations (this is always the case for
+one pooled history).  Beyond that limit the points are shuffled on the history key
+each step; adaptive execution splits a history that holds a large share of them.
 
 Initial centres are k distinct points per history picked by a seeded hash, so
 results are repeatable.  Clusters are numbered 1..k by ascending centre longitude,
@@ -31,10 +38,10 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.ids import reliable_checkpoint
+from wayline.streaming.common import shared_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -73,9 +80,9 @@ def _nearest(centres: str, k: int) -> Column:
     return F.least(*cands)
 
 
-def _packed_sums(assigned: DataFrame, by: list[str], k: int, extra: list[Column]) -> DataFrame:
-    """Per history, weighted coordinate sums of each cluster as fixed-width columns
-    (a hash aggregate that reduces map-side), turned into the packed centres."""
+def _sum_exprs(k: int) -> tuple[list[Column], Column, Column]:
+    """Fixed-width conditional sums of each cluster, and the packed centres and
+    empty-cluster count computed from them."""
     sums = []
     for i in range(1, k + 1):
         hit = F.col("cluster") == i
@@ -84,36 +91,68 @@ def _packed_sums(assigned: DataFrame, by: list[str], k: int, extra: list[Column]
             F.sum(F.when(hit, F.col(W) * F.col(X))).alias(f"_x{i}"),
             F.sum(F.when(hit, F.col(W) * F.col(Y))).alias(f"_y{i}"),
         ]
-    agg = assigned.groupBy(*by).agg(*sums, *extra)
     centres = F.array(*[
         F.struct(F.lit(i).alias("cluster"),
                  (F.col(f"_x{i}") / F.col(f"_w{i}")).alias("cx"),
                  (F.col(f"_y{i}") / F.col(f"_w{i}")).alias("cy"))
         for i in range(1, k + 1)])
     empty = F.size(F.filter(centres, lambda c: c["cx"].isNull()))
+    return sums, centres.alias("_centres"), empty.alias("_empty")
+
+
+class _StepExprs:
+    """The column expressions of a Lloyd step, built once per fit and reused by
+    every iteration (building them is the costly part of planning a step)."""
+
+    def __init__(self, k: int):
+        now, before = _nearest("_centres", k), _nearest("_prev", k)
+        self.k = k
+        self.nearest = now
+        self.cluster = now["c"].alias("cluster")
+        self.distance = now["d"].alias("_dist")
+        self.moved = (before.isNull() | (before["c"] != now["c"])).alias("_moved")
+        self.n_moved = F.count_if("_moved").alias("_n_moved")
+        self.sums, self.centres, self.empty = _sum_exprs(k)
+
+
+def _packed_sums(assigned: DataFrame, by: list[str], ex: _StepExprs,
+                 extra: list[Column]) -> DataFrame:
+    """Per history, weighted coordinate sums of each cluster as fixed-width columns
+    (a hash aggregate that reduces map-side), turned into the packed centres."""
+    agg = assigned.groupBy(*by).agg(*ex.sums, *extra)
     keep = [c for c in agg.columns if not c.startswith(("_w", "_x", "_y"))]
-    return agg.select(*keep, centres.alias("_centres"), empty.alias("_empty"))
+    return agg.select(*keep, ex.centres, ex.empty)
+
+
+# Bytes of one state row per centre (cluster, two coordinates, struct and array
+# overhead, current and previous centres) and per history key.
+_STATE_BYTES_PER_CENTRE = 2 * 40
+_STATE_BYTES_PER_KEY = 64
+
+
+def _with_state(df: DataFrame, state: DataFrame, by: list[str], small: bool) -> DataFrame:
+    """Join per-history state to ``df``: broadcast when its size was checked small."""
+    return df.join(F.broadcast(state) if small else state, by)
 
 
-def _assign(wpoints: DataFrame, packed: DataFrame, by: list[str], k: int) -> DataFrame:
-    best = _nearest("_centres", k)
-    return wpoints.join(packed.select(*by, "_centres"), by).select(
-        *by, X, Y, W, best["c"].alias("cluster"), best["d"].alias("_dist"))
+def _assign(wpoints: DataFrame, packed: DataFrame, by: list[str], ex: _StepExprs,
+            small: bool) -> DataFrame:
+    return _with_state(wpoints, packed.select(*by, "_centres"), by, small).select(
+        *by, X, Y, W, ex.cluster, ex.distance)
 
 
-def _step(wpoints: DataFrame, packed: DataFrame, by: list[str], k: int) -> DataFrame:
+def _step(wpoints: DataFrame, packed: DataFrame, by: list[str], ex: _StepExprs,
+          small: bool) -> DataFrame:
     """One Lloyd step: assign to the current centres, average into new ones.
 
     Also counts points whose nearest centre differs between the previous and the
     current centres; zero means the assignment is stable (converged).
     """
-    now, before = _nearest("_centres", k), _nearest("_prev", k)
-    joined = wpoints.join(packed.select(*by, "_centres", "_prev"), by)
-    assigned = joined.select(
-        *by, X, Y, W, now["c"].alias("cluster"),
-        (before.isNull() | (before["c"] != now["c"])).alias("_moved"))
-    nxt = _packed_sums(assigned, by, k, [F.count_if("_moved").alias("_n_moved")])
-    return nxt.join(packed.select(*by, F.col("_centres").alias("_prev")), by).select(
+    joined = _with_state(wpoints, packed.select(*by, "_centres", "_prev"), by, small)
+    assigned = joined.select(*by, X, Y, W, ex.cluster, ex.moved)
+    nxt = _packed_sums(assigned, by, ex, [ex.n_moved])
+    prev = packed.select(*by, F.col("_centres").alias("_prev"))
+    return _with_state(nxt, prev, by, small).select(
         *by, "_centres", "_prev", "_empty", "_n_moved")
 
 
@@ -139,12 +178,15 @@ def _reseed_empty(assignment: DataFrame, by: list[str], k: int) -> DataFrame:
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cache a small per-history table, write it to the checkpoint folder, uncache."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = reliable_checkpoint(df)
-    df.unpersist()
-    return saved
+def _save(df: DataFrame, folder: str, *metrics: Column) -> tuple[DataFrame, dict]:
+    """Write ``df`` as a table in ``folder`` and read it back, which cuts the lineage
+    durably; ``metrics`` are computed during that same write."""
+    observation = Observation() if metrics else None
+    if observation is not None:
+        df = df.observe(observation, *metrics)
+    df.write.mode("errorifexists").parquet(folder)
+    saved = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return saved, (observation.get if observation is not None else {})
 
 
 def fit_kmeans(
@@ -153,6 +195,7 @@ def fit_kmeans(
     k: int = 5,
     seed: int = 123,
     max_iter: int = 300,
+    broadcast_limit_bytes: int = 64 << 20,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster every history of ``points`` (columns by..., longitude, latitude).
 
@@ -166,37 +209,44 @@ def fit_kmeans(
     too_small = sizes.filter(F.col("n_distinct_points") < k)
     eligible = wpoints.join(sizes.filter(F.col("n_distinct_points") >= k).select(*by), by,
                             "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    packed = _materialize(_initial_centres(eligible, by, k, seed).withColumn(
-        "_prev", F.lit(None).cast("array<struct<cluster:int,cx:double,cy:double>>")))
+    work = shared_work_dir(points.sparkSession, "kmeans")
+    ex = _StepExprs(k)
+    no_prev = F.lit(None).cast("array<struct<cluster:int,cx:double,cy:double>>")
+    packed, seeded = _save(_initial_centres(eligible, by, k, seed).withColumn("_prev", no_prev),
+                           f"{work}/state-0", F.count("*").alias("n"))
+    n_histories = seeded["n"]
+    state_bytes = n_histories * (_STATE_BYTES_PER_KEY * len(by) + _STATE_BYTES_PER_CENTRE * k)
+    small = state_bytes <= broadcast_limit_bytes
+    log.info("k-means over %d histories; state of about %d bytes is %s", n_histories,
+             state_bytes, "broadcast" if small else "shuffled")
+    moved = F.sum("_n_moved").alias("moved")
+    empty = F.count_if(F.col("_empty") > 0).alias("empty")
     converged = False
-    for iteration in range(max_iter):
-        packed = _materialize(_step(eligible, packed, by, k))
-        stats = packed.agg(F.sum("_n_moved").alias("moved"),
-                           F.count_if(F.col("_empty") > 0).alias("empty")).first()
+    for iteration in range(1, max_iter + 1):
+        packed, stats = _save(_step(eligible, packed, by, ex, small),
+                              f"{work}/state-{iteration}", moved, empty)
         if stats["empty"]:
-            assignment = _reseed_empty(_assign(eligible, packed, by, k), by, k)
-            reseeded = _packed_sums(assignment, by, k, [])
-            packed = _materialize(reseeded.join(
-                packed.select(*by, F.col("_centres").alias("_prev")), by))
+            assignment = _reseed_empty(_assign(eligible, packed, by, ex, small), by, k)
+            reseeded = _packed_sums(assignment, by, ex, [])
+            prev = packed.select(*by, F.col("_centres").alias("_prev"))
+            packed, _ = _save(_with_state(reseeded, prev, by, small),
+                              f"{work}/state-{iteration}-reseeded")
             continue
         if not stats["moved"]:
             converged = True
-            log.info("k-means converged after %d iterations", iteration + 1)
+            log.info("k-means converged after %d iterations", iteration)
             break
-    if not converged:
-        log.warning("k-means stopped after %d iterations without converging", max_iter)
     labels = packed.select(*by, F.array_sort(F.transform(
         "_centres", lambda c: F.struct(c["cx"].alias("cx"), c["cy"].alias("cy"),
                                        c["cluster"].alias("cluster")))).alias("_order"),
         "_centres")
     rank = F.array_position(F.transform("_order", lambda c: c["cluster"]), F.col("cluster"))
-    best = _nearest("_centres", k)
     final = (
-        eligible.join(labels, by)
-        .select(*by, X, Y, W, best["c"].alias("cluster"), "_order")
+        _with_state(eligible, labels, by, small)
+        .select(*by, X, Y, W, ex.cluster, "_order")
         .select(*by, X, Y, W, rank.cast("int").alias("cluster"))
     )
-    final = _materialize(final)
+    final, _ = _save(final, f"{work}/assignment")
     eligible.unpersist()
     wpoints.unpersist()
     return final, too_small
