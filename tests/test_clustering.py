@@ -75,3 +75,22 @@ def test_pooled_needs_five_distinct_points(spark, scratch):
     df.write.parquet(f"{scratch}/place_visits.parquet")
     with pytest.raises(ValueError):
         place_clustering_pooled(spark, scratch)
+
+
+def test_broadcast_and_shuffled_state_agree(spark):
+    """The size check only picks how centres meet points; clusters must not change."""
+    rnd = random.Random(11)
+    rows = []
+    for s in range(4):
+        centres = [(rnd.uniform(-50, 50), rnd.uniform(-50, 50)) for _ in range(6)]
+        rows += [(f"s{s}", x, y) for x, y in _blobs(100 + s, 12, centres, 3.0)]
+    rows += rows[:20]  # repeated visits
+    df = spark.createDataFrame(rows, "subject_id string, longitude double, latitude double")
+    results = []
+    for limit in (64 << 20, 0):
+        assignment, _ = clustering.fit_kmeans(df, ["subject_id"], k=5,
+                                              broadcast_limit_bytes=limit)
+        results.append(sorted((r.subject_id, r.longitude, r.latitude, r.w, r.cluster)
+                              for r in assignment.collect()))
+    assert results[0] == results[1]
+    assert sum(r[3] for r in results[0]) == len(rows)

@@ -7,7 +7,7 @@ Only the columns a job needs are read from Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators import analysis, stats
@@ -56,29 +56,28 @@ def visit_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mobility_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three summaries that open the profile, one row per subject and measure.
 
-    Trip minutes and trip meters come from one aggregation over the trips.
+    Trip minutes and trip meters come from one aggregation over the trips, unfolded
+    into two rows by an explode, so the trip table is scanned once.
     """
-    seg = segment_frame(spark, tables_dir)
-    trips = seg.groupBy(*BY).agg(
-        F.struct(*stats.summary_columns("duration_minutes")).alias("trip_minutes"),
-        F.struct(*stats.summary_columns("distance_meters")).alias("trip_meters"),
-    )
+    def measure(name: str, value: str) -> Column:
+        return F.struct(F.lit(name).alias("measure"), *stats.summary_columns(value))
+
+    seg_rows = segment_frame(spark, tables_dir).groupBy(*BY).agg(
+        F.array(measure("trip_minutes", "duration_minutes"),
+                measure("trip_meters", "distance_meters")).alias("_s"))
+    trips = seg_rows.select(*BY, F.explode("_s").alias("_m"))
     visits = visit_frame(spark, tables_dir).groupBy(*BY).agg(
-        F.struct(*stats.summary_columns("duration_minutes")).alias("visit_minutes"))
+        measure("visit_minutes", "duration_minutes").alias("_m"))
 
-    def unfold(df: DataFrame, measure: str) -> DataFrame:
-        s = F.col(measure)
+    def unfold(df: DataFrame) -> DataFrame:
+        s = F.col("_m")
         return df.select(
-            *BY, F.lit(measure).alias("measure"), s["n_values"].alias("n_values"),
+            *BY, s["measure"].alias("measure"), s["n_values"].alias("n_values"),
             s["min"].alias("min"), s["_q"][0].alias("q1"), s["_q"][1].alias("median"),
             s["mean"].alias("mean"), s["_q"][2].alias("q3"), s["max"].alias("max"),
             s["n_null"].alias("n_null"))
 
-    return (
-        unfold(trips, "trip_minutes")
-        .unionByName(unfold(trips, "trip_meters"))
-        .unionByName(unfold(visits, "visit_minutes"))
-    )
+    return unfold(trips).unionByName(unfold(visits))
 
 
 def travel_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
