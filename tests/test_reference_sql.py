@@ -28,12 +28,12 @@ JOBS = {
         "travel_mode_counts", "travel_mode_bar_counts", "distinct_place_count",
         "daily_activity_counts", "visit_map_points", "period_daily_counts",
         "period_distance_stats", "period_mode_counts", "activity_density",
-        "pandemic_comparison")},
+        "pandemic_comparison", "subject_activity_span")},
     **{n: getattr(schedule, n) for n in (
         "schedule_visits", "hourly_place_counts", "slot_modal_place",
         "rank_hourly_places", "top_hourly_place", "weekly_schedule",
         "weekly_schedule_wide", "schedule_place_codes", "schedule_fill_counts",
-        "schedule_load_audit", "schedule_before_after")},
+        "schedule_load_audit", "schedule_before_after", "schedule_slot_confidence")},
     "daily_activity_counts_stream": daily_counts.daily_activity_counts_stream,
     "ingest_exports_stream": ingest_stream.ingest_exports_stream,
 }

@@ -54,3 +54,24 @@ def test_approx_distinct_places(spark):
     assert got["t"] == (1, 0)
     assert got["s"][0] == 3001
     assert abs(got["s"][1] - 700) <= 0.05 * 700
+
+
+def test_activity_span_odd_rows(spark):
+    import datetime as dt
+    d = dt.date
+    seg = spark.createDataFrame(
+        [("a", d(2019, 1, 31)), ("a", d(2019, 1, 31)), ("a", d(2019, 3, 2)), ("a", None),
+         ("c", None)],
+        "subject_id string, start_date date")
+    vis = spark.createDataFrame(
+        [("a", d(2019, 2, 1)), ("b", d(2020, 5, 5)), ("b", d(2020, 5, 6))],
+        "subject_id string, start_date date")
+    got = {r.subject_id: tuple(r)[1:] for r in stats.activity_span(seg, vis).collect()}
+    assert got == {
+        # repeated day counted once; February counts from the visit alone
+        "a": (d(2019, 1, 31), d(2019, 3, 2), 2, d(2019, 2, 1), d(2019, 2, 1), 1, 3),
+        # visits only
+        "b": (None, None, 0, d(2020, 5, 5), d(2020, 5, 6), 2, 1),
+        # only an unparsable start: kept, with no dates
+        "c": (None, None, 0, None, None, 0, 0),
+    }

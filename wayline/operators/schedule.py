@@ -100,6 +100,21 @@ def slot_modal_place(counts: DataFrame, by=BY_SUBJECT) -> DataFrame:
     )
 
 
+def slot_confidence(counts: DataFrame, by=BY_SUBJECT) -> DataFrame:
+    """Per slot with visits: its modal named place, that place's visits, all visits,
+    and the share of the slot's visits that went to the chosen place."""
+    named = F.col("place").isNotNull()
+    best = F.min(F.when(named, F.struct((-F.col("n")).alias("neg_n"), F.col("place"))))
+    n_place = -F.col("_best.neg_n")
+    return (
+        counts.groupBy(*by, "day_of_week", "hour")
+        .agg(best.alias("_best"), F.sum("n").alias("n_visits"))
+        .select(*by, "day_of_week", "hour", F.col("_best.place").alias("place"),
+                n_place.alias("n_place"), "n_visits",
+                (n_place / F.col("n_visits")).alias("share"))
+    )
+
+
 def hourly_place_counts(counts: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """Per history, hour and named place over all weekdays: n and first sighting."""
     return (

@@ -124,3 +124,29 @@ def approx_distinct_places(vis: DataFrame, by=BY_SUBJECT, rsd: float = 0.01) ->
         F.count("*").alias("n_rows"),
         F.approx_count_distinct("place_id", rsd).alias("n_places_approx"),
     )
+
+
+def activity_span(seg: DataFrame, vis: DataFrame, by=BY_SUBJECT) -> DataFrame:
+    """First and last trip and visit dates, trip days and active months per history.
+
+    Trips and visits are first reduced to distinct (history, kind, date) rows, a
+    map-side hash aggregate, so a long history costs its number of days, not rows.
+    Rows whose start does not parse keep their history in the result with NULL dates.
+    """
+    by = list(by)
+    days = (
+        seg.select(*by, F.lit("trip").alias("kind"), "start_date")
+        .unionByName(vis.select(*by, F.lit("visit").alias("kind"), "start_date"))
+        .distinct()
+    )
+    trip, visit = F.col("kind") == "trip", F.col("kind") == "visit"
+    d = F.col("start_date")
+    return days.groupBy(*by).agg(
+        F.min(F.when(trip, d)).alias("first_trip_date"),
+        F.max(F.when(trip, d)).alias("last_trip_date"),
+        F.count_if(trip & d.isNotNull()).alias("n_trip_days"),
+        F.min(F.when(visit, d)).alias("first_visit_date"),
+        F.max(F.when(visit, d)).alias("last_visit_date"),
+        F.count_if(visit & d.isNotNull()).alias("n_visit_days"),
+        F.count_distinct(F.trunc(d, "month")).alias("n_active_months"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.time import utc_date
 from wayline.operators import analysis, stats
 from wayline.sources.tables import read_segments, read_visits
 
@@ -142,3 +143,15 @@ def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_distinct_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and approximate distinct place IDs per subject."""
     return stats.approx_distinct_places(read_visits(spark, tables_dir), BY)
+
+
+def subject_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject, how long and how densely the located trips and visits cover time:
+    first and last date of each, the days with any, and the months with either.
+
+    Flags histories too short or too sparse for a weekly schedule or a before/after
+    comparison.
+    """
+    seg = segment_frame(spark, tables_dir)
+    vis = visit_frame(spark, tables_dir).withColumn("start_date", utc_date("start_ts"))
+    return stats.activity_span(seg, vis, BY)

@@ -71,6 +71,12 @@ def slot_modal_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.slot_modal_place(slot_place_counts(spark, tables_dir))
 
 
+def schedule_slot_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How firm each observed slot of the weekly schedule is: the modal place's share
+    of the visits starting in that slot, so a habit can be told from a coin toss."""
+    return ops.slot_confidence(slot_place_counts(spark, tables_dir))
+
+
 def rank_hourly_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of each subject and hour ranked by visits starting in that hour."""
     hourly = ops.hourly_place_counts(slot_place_counts(spark, tables_dir))
