@@ -6,7 +6,8 @@ them with a fixed schema.  New ids continue after each table's largest id, in
 
 ``run_ingest`` performs the whole batch ingest with side effects: it appends the
 new rows to both tables, writes the corrupt and key-less members to a quarantine
-table and the current document copies to the staged set.  Every output is first
+table and the keys of the current document copies (subject, base name, member id
+and path, number of copies) to the staged set.  Every output is first
 written under a ``_pending-<token>`` folder inside its target (invisible to
 readers, since Spark skips names starting with ``_``); only when all writes have
 succeeded are the part files renamed into place.  A failed run therefore leaves
@@ -167,9 +168,9 @@ def run_ingest(
         parsed.filter(F.col("status") != "ok").select(
             "member_id", "subject_id", "archive_path", "member_path", "status", "content",
         ).write.mode("append").parquet(quarantine_path)
-        current = stage_latest_documents(members).select("member_id", "base_name", "n_copies")
-        semantic.join(current.drop("base_name"), "member_id", "inner").write.mode(
-            "overwrite").parquet(staged_path)
+        # The staged set holds keys into the members table, not document text: a join
+        # back to the text would shuffle every document on member_id.
+        stage_latest_documents(members).write.mode("overwrite").parquet(staged_path)
         _publish(spark, _pending(seg_path, token), seg_path, token)
         _publish(spark, _pending(vis_path, token), vis_path, token)
         return report
