@@ -8,20 +8,21 @@ goes to its own ``batch_id=N`` folder and replaces an earlier attempt of the sam
 batch, so together with the query checkpoint a restart neither skips nor repeats a
 member.
 
-New ids start after the largest id of the base table and of all earlier batches,
-so they are unique and larger than every id present before the run; within a batch
-they follow (archive_path, member_path, entry_pos).
+New ids start after the largest id of the base table (read once when the stream
+starts) and of all earlier batches (one high-water row per batch), so they are
+unique and larger than every id present before the run; within a batch they follow
+(archive_path, member_path, entry_pos).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.text import base_name, is_semantic_member
 from wayline.operators import timeline
-from wayline.operators.ids import next_id
 from wayline.plans.ingest import ingest_report
 from wayline.sources.documents import explode_entries, parse_documents
 from wayline.sources.tables import (
@@ -39,38 +40,62 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _ids_before(spark: SparkSession, base_table: str, output: str, batch_id: int) -> DataFrame:
-    ids = spark.read.parquet(base_table).select("id")
-    if _hadoop_exists(spark, output):
-        earlier = spark.read.parquet(output).filter(F.col("batch_id") < batch_id)
-        ids = ids.unionByName(earlier.select("id"))
-    return ids
+def _largest_id(df: DataFrame) -> int:
+    return df.agg(F.max("id")).first()[0] or 0
+
+
+def _earlier_high_water(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[int, int]:
+    """Largest trip and visit ids written by batches before ``batch_id``.
+
+    Read from one small row per batch, so a batch never rescans earlier output.
+    """
+    path = f"{out_dir}/high_water"
+    if not _hadoop_exists(spark, path):
+        return 0, 0
+    row = (spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+           .agg(F.max("max_segment_id"), F.max("max_visit_id")).first())
+    return row[0] or 0, row[1] or 0
 
 
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,
-    segments_table: str,
-    visits_table: str,
+    base_ids: tuple[int, int],
     out_dir: str,
     threshold: float = timeline.DEFAULT_THRESHOLD,
 ) -> None:
-    """Ingest one micro-batch of export members into the per-batch outputs."""
+    """Ingest one micro-batch of export members into the per-batch outputs.
+
+    ``base_ids`` are the largest trip and visit ids of the stored tables.  The batch's
+    documents are parsed once and kept for its four outputs.
+    """
     spark = batch.sparkSession
     semantic = batch.filter(is_semantic_member("member_path")).withColumn(
         "base_name", base_name("member_path"))
-    parsed = parse_documents(semantic)
-    entries = explode_entries(parsed, ["member_id", "subject_id", "archive_path", "member_path"])
-    seg_out, vis_out = f"{out_dir}/{ACTIVITY_SEGMENTS}", f"{out_dir}/{PLACE_VISITS}"
-    seg_start = next_id(_ids_before(spark, segments_table, seg_out, batch_id))
-    vis_start = next_id(_ids_before(spark, visits_table, vis_out, batch_id))
-    write_batch(timeline.new_segment_rows(entries, seg_start, threshold), seg_out, batch_id)
-    write_batch(timeline.new_visit_rows(entries, vis_start, threshold), vis_out, batch_id)
-    write_batch(
-        parsed.filter(F.col("status") != "ok").select(
-            "member_id", "subject_id", "archive_path", "member_path", "status", "content"),
-        f"{out_dir}/quarantine", batch_id)
-    write_batch(ingest_report(parsed, threshold), f"{out_dir}/report", batch_id)
+    parsed = parse_documents(semantic).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        entries = explode_entries(parsed, ["member_id", "subject_id", "archive_path", "member_path"])
+        seg_out, vis_out = f"{out_dir}/{ACTIVITY_SEGMENTS}", f"{out_dir}/{PLACE_VISITS}"
+        seg_before, vis_before = _earlier_high_water(spark, out_dir, batch_id)
+        seg_top = max(base_ids[0], seg_before)
+        vis_top = max(base_ids[1], vis_before)
+        write_batch(timeline.new_segment_rows(entries, seg_top + 1, threshold), seg_out, batch_id)
+        write_batch(timeline.new_visit_rows(entries, vis_top + 1, threshold), vis_out, batch_id)
+        write_batch(
+            parsed.filter(F.col("status") != "ok").select(
+                "member_id", "subject_id", "archive_path", "member_path", "status", "content"),
+            f"{out_dir}/quarantine", batch_id)
+        write_batch(ingest_report(parsed, threshold), f"{out_dir}/report", batch_id)
+        # Read back only this batch's folders (partition pruning on batch_id).
+        this_batch = F.col("batch_id") == batch_id
+        seg_max = _largest_id(spark.read.parquet(seg_out).filter(this_batch))
+        vis_max = _largest_id(spark.read.parquet(vis_out).filter(this_batch))
+        high_water = spark.createDataFrame(
+            [(max(seg_top, seg_max), max(vis_top, vis_max))],
+            "max_segment_id long, max_visit_id long")
+        write_batch(high_water, f"{out_dir}/high_water", batch_id)
+    finally:
+        parsed.unpersist()
 
 
 def start_ingest(
@@ -86,9 +111,12 @@ def start_ingest(
     """Start streaming ingest of the export-member files under ``members_path``."""
     schema = spark.read.parquet(members_path).schema
     source = file_stream(spark, members_path, schema, max_files)
+    # The stored tables are only read, so their largest ids are taken once.
+    base_ids = (_largest_id(spark.read.parquet(segments_table)),
+                _largest_id(spark.read.parquet(visits_table)))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, segments_table, visits_table, out_dir)
+        ingest_batch(batch, batch_id, base_ids, out_dir)
 
     writer = source.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint_path)
