@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from wayline.operators import clustering
 
@@ -94,3 +97,51 @@ def test_broadcast_and_shuffled_state_agree(spark):
                               for r in assignment.collect()))
     assert results[0] == results[1]
     assert sum(r[3] for r in results[0]) == len(rows)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_registered_jobs_give_converged_partitions(spark, data_root, dataset):
+    """Brute-force check of the per-person jobs on the stored visit table."""
+    from wayline.plans.clusters import place_clustering, visit_cluster_labels
+
+    tables = os.path.join(data_root, dataset)
+    labels = visit_cluster_labels(spark, tables).collect()
+    centres = {(r.subject_id, r.cluster): r for r in place_clustering(spark, tables).collect()}
+    located = spark.read.parquet(f"{tables}/place_visits.parquet").filter(
+        "latitude IS NOT NULL AND longitude IS NOT NULL")
+    per_subject = defaultdict(list)
+    for r in labels:
+        per_subject[r.subject_id].append(r)
+    distinct = {r.subject_id: r.n for r in located.groupBy("subject_id").agg(
+        F.count_distinct("longitude", "latitude").alias("n")).collect()}
+    all_counts = {r.subject_id: r["count"] for r in located.groupBy("subject_id").count().collect()}
+    assert set(per_subject) == {s for s, n in distinct.items() if n >= 5}
+    for sid, rows in per_subject.items():
+        assert len(rows) == all_counts[sid]
+        pts = [(r.longitude, r.latitude) for r in rows]
+        got = _check_converged(pts, [r.cluster for r in rows], 5)
+        for c, (cx, cy) in got.items():
+            summary = centres[(sid, c)]
+            assert summary.n_visits == sum(1 for r in rows if r.cluster == c)
+            assert abs(summary.centre_longitude - cx) < 1e-9
+            assert abs(summary.centre_latitude - cy) < 1e-9
+
+
+def test_pooled_job_converged_on_stored_table(spark, data_root):
+    from wayline.plans.clusters import place_clustering_pooled
+
+    tables = os.path.join(data_root, "odd")
+    located = spark.read.parquet(f"{tables}/place_visits.parquet").filter(
+        "latitude IS NOT NULL AND longitude IS NOT NULL")
+    pts = [(r.longitude, r.latitude) for r in located.select("longitude", "latitude").collect()]
+    summary = {r.cluster: r for r in place_clustering_pooled(spark, tables).collect()}
+    assert sorted(summary) == [1, 2, 3, 4, 5]
+    assert sum(r.n_visits for r in summary.values()) == len(pts)
+    # Re-derive the assignment from the centres by brute force; it must reproduce them.
+    cents = {c: (r.centre_longitude, r.centre_latitude) for c, r in summary.items()}
+    labels = [min(cents, key=lambda c: ((x - cents[c][0]) ** 2 + (y - cents[c][1]) ** 2, c))
+              for x, y in pts]
+    got = _check_converged(pts, labels, 5)
+    for c, (cx, cy) in got.items():
+        assert summary[c].n_visits == labels.count(c)
+        assert abs(cx - cents[c][0]) < 1e-9 and abs(cy - cents[c][1]) < 1e-9
