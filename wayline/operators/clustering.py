@@ -247,6 +247,8 @@ def fit_kmeans(
         .select(*by, X, Y, W, rank.cast("int").alias("cluster"))
     )
     final, _ = _save(final, f"{work}/assignment")
+    # Saved while the weighted points are still cached; a lazy frame would re-read them.
+    too_small, _ = _save(too_small, f"{work}/too_small")
     eligible.unpersist()
     wpoints.unpersist()
     return final, too_small
