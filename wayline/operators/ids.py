@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayline.streaming.common import shared_work_dir
+
 _PART = "_block_part"
 
 
@@ -37,6 +39,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in a fresh folder below the session's checkpoint
+    folder and read it back: later jobs reuse the rows instead of recomputing them,
+    and the lineage ends there."""
+    folder = shared_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def block_offsets(
     block_counts: DataFrame,
     block_cols: list[str],
@@ -76,8 +87,16 @@ def assign_consecutive_ids(
     pos_col: str,
     start: Column | int,
     id_col: str = "id",
+    save_rows: bool = False,
 ) -> DataFrame:
-    """Number ``rows`` from ``start`` in (block_cols..., pos_col) order."""
+    """Number ``rows`` from ``start`` in (block_cols..., pos_col) order.
+
+    The rows are read twice, once for the block counts and once for numbering.  With
+    ``save_rows`` they are written once below the checkpoint folder first, for inputs
+    that are costly to recompute (parsed documents) and not already persisted.
+    """
+    if save_rows:
+        rows = written_copy(rows, "numbered-rows")
     counts = rows.groupBy(*block_cols).agg(F.count("*").alias("n"))
     offsets = block_offsets(counts, block_cols)
     in_block = Window.partitionBy(*block_cols).orderBy(pos_col)

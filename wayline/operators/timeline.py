@@ -100,22 +100,29 @@ def candidate_visit_rows(entries: DataFrame, threshold: float = DEFAULT_THRESHOL
     return flatten_visits(visit_entries(entries).filter(visit_kept(threshold)))
 
 
-def number_new_rows(rows: DataFrame, start: Column | int, columns: list[str]) -> DataFrame:
+def number_new_rows(rows: DataFrame, start: Column | int, columns: list[str],
+                    save_rows: bool = False) -> DataFrame:
     """Give candidate rows consecutive ids from ``start`` in
-    (archive_path, member_path, entry_pos) order and keep the stored columns."""
+    (archive_path, member_path, entry_pos) order and keep the stored columns.
+
+    ``save_rows`` writes the candidates once first, so documents that are not
+    persisted are parsed once rather than twice (see ``assign_consecutive_ids``).
+    """
     numbered = assign_consecutive_ids(
-        rows, ["archive_path", "member_path"], "entry_pos", start)
+        rows, ["archive_path", "member_path"], "entry_pos", start, save_rows=save_rows)
     return numbered.select(*columns)
 
 
 def new_segment_rows(entries: DataFrame, start: Column | int,
-                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    return number_new_rows(candidate_segment_rows(entries, threshold), start, SEGMENT_COLUMNS)
+                     threshold: float = DEFAULT_THRESHOLD, save_rows: bool = False) -> DataFrame:
+    return number_new_rows(candidate_segment_rows(entries, threshold), start, SEGMENT_COLUMNS,
+                           save_rows)
 
 
 def new_visit_rows(entries: DataFrame, start: Column | int,
-                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    return number_new_rows(candidate_visit_rows(entries, threshold), start, VISIT_COLUMNS)
+                   threshold: float = DEFAULT_THRESHOLD, save_rows: bool = False) -> DataFrame:
+    return number_new_rows(candidate_visit_rows(entries, threshold), start, VISIT_COLUMNS,
+                           save_rows)
 
 
 def drop_already_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ingest jobs: export documents into the stored trip and visit tables.
 
 The report, the new rows and the upserts read the semantic members once and parse
-them with a fixed schema.  New ids continue after each table's largest id, in
+them with a fixed schema; the new rows are written once below the checkpoint folder
+before they are numbered, so numbering does not parse the documents again.  New ids continue after each table's largest id, in
 (archive_path, member_path, entry_pos) order (see ``wayline.operators.ids``).
 
 ``run_ingest`` performs the whole batch ingest with side effects: it appends the
@@ -88,13 +89,15 @@ def ingest_takeout_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip rows the export documents add, with ids after the stored ones."""
     entries = _entries(parsed_members(spark, tables_dir))
-    return timeline.new_segment_rows(entries, next_id(read_segments(spark, tables_dir)))
+    return timeline.new_segment_rows(entries, next_id(read_segments(spark, tables_dir)),
+                                     save_rows=True)
 
 
 def new_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit rows the export documents add, with ids after the stored ones."""
     entries = _entries(parsed_members(spark, tables_dir))
-    return timeline.new_visit_rows(entries, next_id(read_visits(spark, tables_dir)))
+    return timeline.new_visit_rows(entries, next_id(read_visits(spark, tables_dir)),
+                                   save_rows=True)
 
 
 def upsert_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +105,8 @@ def upsert_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_segments(spark, tables_dir)
     entries = _entries(parsed_members(spark, tables_dir))
     fresh = timeline.drop_already_stored(timeline.candidate_segment_rows(entries), stored)
-    return timeline.number_new_rows(fresh, next_id(stored), timeline.SEGMENT_COLUMNS)
+    return timeline.number_new_rows(fresh, next_id(stored), timeline.SEGMENT_COLUMNS,
+                                    save_rows=True)
 
 
 def upsert_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +114,8 @@ def upsert_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_visits(spark, tables_dir)
     entries = _entries(parsed_members(spark, tables_dir))
     fresh = timeline.drop_already_stored(timeline.candidate_visit_rows(entries), stored)
-    return timeline.number_new_rows(fresh, next_id(stored), timeline.VISIT_COLUMNS)
+    return timeline.number_new_rows(fresh, next_id(stored), timeline.VISIT_COLUMNS,
+                                    save_rows=True)
 
 
 def confidence_filter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
