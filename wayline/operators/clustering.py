@@ -113,6 +113,17 @@ class _StepExprs:
         self.moved = (before.isNull() | (before["c"] != now["c"])).alias("_moved")
         self.n_moved = F.count_if("_moved").alias("_n_moved")
         self.sums, self.centres, self.empty = _sum_exprs(k)
+        # The centres a step started from, carried through its aggregate as
+        # fixed-width columns (equal on every row of a history), become the next
+        # state's previous centres without a second join.
+        self.carry = []
+        for j in range(1, k + 1):
+            c = F.element_at(F.col("_centres"), j)
+            self.carry += [F.max(c["cx"]).alias(f"_px{j}"), F.max(c["cy"]).alias(f"_py{j}")]
+        self.carried = F.array(*[
+            F.struct(F.lit(j).alias("cluster"), F.col(f"_px{j}").alias("cx"),
+                     F.col(f"_py{j}").alias("cy"))
+            for j in range(1, k + 1)]).alias("_prev")
 
 
 def _packed_sums(assigned: DataFrame, by: list[str], ex: _StepExprs,
@@ -149,11 +160,9 @@ def _step(wpoints: DataFrame, packed: DataFrame, by: list[str], ex: _StepExprs,
     current centres; zero means the assignment is stable (converged).
     """
     joined = _with_state(wpoints, packed.select(*by, "_centres", "_prev"), by, small)
-    assigned = joined.select(*by, X, Y, W, ex.cluster, ex.moved)
-    nxt = _packed_sums(assigned, by, ex, [ex.n_moved])
-    prev = packed.select(*by, F.col("_centres").alias("_prev"))
-    return _with_state(nxt, prev, by, small).select(
-        *by, "_centres", "_prev", "_empty", "_n_moved")
+    assigned = joined.select(*by, X, Y, W, ex.cluster, ex.moved, "_centres")
+    nxt = _packed_sums(assigned, by, ex, [ex.n_moved, *ex.carry])
+    return nxt.select(*by, "_centres", ex.carried, "_empty", "_n_moved")
 
 
 def _reseed_empty(assignment: DataFrame, by: list[str], k: int) -> DataFrame:
