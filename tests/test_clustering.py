@@ -90,12 +90,14 @@ def test_broadcast_and_shuffled_state_agree(spark):
     rows += rows[:20]  # repeated visits
     df = spark.createDataFrame(rows, "subject_id string, longitude double, latitude double")
     results = []
-    for limit in (64 << 20, 0):
+    # Broadcast state; shuffled state; shuffled state with every history salted.
+    for limit, per_task in ((64 << 20, 1_000_000), (0, 1_000_000), (0, 10)):
         assignment, _ = clustering.fit_kmeans(df, ["subject_id"], k=5,
-                                              broadcast_limit_bytes=limit)
+                                              broadcast_limit_bytes=limit,
+                                              points_per_task=per_task)
         results.append(sorted((r.subject_id, r.longitude, r.latitude, r.w, r.cluster)
                               for r in assignment.collect()))
-    assert results[0] == results[1]
+    assert results[0] == results[1] == results[2]
     assert sum(r[3] for r in results[0]) == len(rows)
 
 

@@ -25,8 +25,10 @@ history into one task:
 The state table has one row of k centres per history, so its size is known before
 the loop starts.  When it fits ``broadcast_limit_bytes`` it is broadcast to the
 points, which then never move during the iterations (this is always the case for
-one pooled history).  Beyond that limit the points are shuffled on the history key
-each step; adaptive execution splits a history that holds a large share of them.
+one pooled history).  Beyond that limit points and state are shuffled on (history,
+salt) each step, where a history with more than ``points_per_task`` distinct points
+spreads them over several salt buckets, so a history holding a large share of all
+points never lands in a single task.
 
 Initial centres are k distinct points per history picked by a seeded hash, so
 results are repeatable.  Clusters are numbered 1..k by ascending centre longitude,
@@ -139,27 +141,85 @@ def _packed_sums(assigned: DataFrame, by: list[str], ex: _StepExprs,
 # overhead, current and previous centres) and per history key.
 _STATE_BYTES_PER_CENTRE = 2 * 40
 _STATE_BYTES_PER_KEY = 64
+# Largest heavy-history table (history key and salt count per row) to broadcast.
+_HEAVY_LIMIT_BYTES = 64 << 20
 
 
-def _with_state(df: DataFrame, state: DataFrame, by: list[str], small: bool) -> DataFrame:
-    """Join per-history state to ``df``: broadcast when its size was checked small."""
-    return df.join(F.broadcast(state) if small else state, by)
+class _StateJoin:
+    """How the per-history state meets the points.
+
+    ``small``: the state was checked small enough to broadcast, and the points stay
+    where they are.  Otherwise both sides are shuffled on (history, salt): histories
+    with many distinct points hash them into several salt buckets, listed in
+    ``heavy`` (by..., _salts), a table bounded by the total number of points over
+    the bucket size and broadcast after a size check.  Each step replicates only
+    those histories' state rows over their buckets, so no task receives more than
+    about one bucket of a heavy history's points.
+    """
+
+    def __init__(self, by: list[str], small: bool, heavy: DataFrame | None = None):
+        self.by, self.small, self.heavy = by, small, heavy
+
+    def _expanded(self, state: DataFrame) -> DataFrame:
+        if self.heavy is None:
+            return state.withColumn("_salt", F.lit(0))
+        salts = F.coalesce(F.col("_salts"), F.lit(1))
+        return (state.join(F.broadcast(self.heavy), self.by, "left")
+                .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+                .drop("_salts"))
+
+    def points(self, df: DataFrame, state: DataFrame) -> DataFrame:
+        """Join state to the (cached) points."""
+        if self.small:
+            return df.join(F.broadcast(state), self.by)
+        return df.join(self._expanded(state), [*self.by, "_salt"])
+
+    def histories(self, df: DataFrame, state: DataFrame) -> DataFrame:
+        """Join two per-history tables."""
+        return df.join(F.broadcast(state) if self.small else state, self.by)
+
+
+def _salted_points(eligible: DataFrame, sizes: DataFrame, by: list[str], k: int,
+                   points_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """Tag the points with their salt bucket and cache them; returns them and the
+    heavy table (None when no history needs more than one bucket)."""
+    spark = eligible.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = F.col("n_distinct_points")
+    heavy = sizes.filter((n >= k) & (n > points_per_task)).select(
+        *by, F.least(F.ceil(n / F.lit(points_per_task)), F.lit(n_parts)).cast("int")
+        .alias("_salts"))
+    n_heavy = heavy.count()
+    if n_heavy * (_STATE_BYTES_PER_KEY * len(by) + 8) > _HEAVY_LIMIT_BYTES:
+        log.warning("%d heavy histories are too many to broadcast their salt counts; "
+                    "they are not salted", n_heavy)
+        heavy = None
+    elif n_heavy == 0:
+        heavy = None
+    if heavy is None:
+        salted = eligible.withColumn("_salt", F.lit(0))
+    else:
+        salted = (eligible.join(F.broadcast(heavy), by, "left")
+                  .withColumn("_salt", F.pmod(F.xxhash64(X, Y),
+                                              F.coalesce(F.col("_salts"), F.lit(1))))
+                  .drop("_salts"))
+    return salted.persist(StorageLevel.MEMORY_AND_DISK), heavy
 
 
 def _assign(wpoints: DataFrame, packed: DataFrame, by: list[str], ex: _StepExprs,
-            small: bool) -> DataFrame:
-    return _with_state(wpoints, packed.select(*by, "_centres"), by, small).select(
+            sj: _StateJoin) -> DataFrame:
+    return sj.points(wpoints, packed.select(*by, "_centres")).select(
         *by, X, Y, W, ex.cluster, ex.distance)
 
 
 def _step(wpoints: DataFrame, packed: DataFrame, by: list[str], ex: _StepExprs,
-          small: bool) -> DataFrame:
+          sj: _StateJoin) -> DataFrame:
     """One Lloyd step: assign to the current centres, average into new ones.
 
     Also counts points whose nearest centre differs between the previous and the
     current centres; zero means the assignment is stable (converged).
     """
-    joined = _with_state(wpoints, packed.select(*by, "_centres", "_prev"), by, small)
+    joined = sj.points(wpoints, packed.select(*by, "_centres", "_prev"))
     assigned = joined.select(*by, X, Y, W, ex.cluster, ex.moved, "_centres")
     nxt = _packed_sums(assigned, by, ex, [ex.n_moved, *ex.carry])
     return nxt.select(*by, "_centres", ex.carried, "_empty", "_n_moved")
@@ -205,6 +265,7 @@ def fit_kmeans(
     seed: int = 123,
     max_iter: int = 300,
     broadcast_limit_bytes: int = 64 << 20,
+    points_per_task: int = 1_000_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster every history of ``points`` (columns by..., longitude, latitude).
 
@@ -228,30 +289,40 @@ def fit_kmeans(
     small = state_bytes <= broadcast_limit_bytes
     log.info("k-means over %d histories; state of about %d bytes is %s", n_histories,
              state_bytes, "broadcast" if small else "shuffled")
+    unsalted = eligible
+    if small:
+        sj = _StateJoin(by, True)
+    else:
+        eligible, heavy = _salted_points(unsalted, sizes, by, k, points_per_task)
+        if heavy is not None:
+            heavy, _ = _save(heavy, f"{work}/heavy")
+        sj = _StateJoin(by, False, heavy)
     moved = F.sum("_n_moved").alias("moved")
     empty = F.count_if(F.col("_empty") > 0).alias("empty")
     converged = False
     for iteration in range(1, max_iter + 1):
-        packed, stats = _save(_step(eligible, packed, by, ex, small),
+        packed, stats = _save(_step(eligible, packed, by, ex, sj),
                               f"{work}/state-{iteration}", moved, empty)
         if stats["empty"]:
-            assignment = _reseed_empty(_assign(eligible, packed, by, ex, small), by, k)
+            assignment = _reseed_empty(_assign(eligible, packed, by, ex, sj), by, k)
             reseeded = _packed_sums(assignment, by, ex, [])
             prev = packed.select(*by, F.col("_centres").alias("_prev"))
-            packed, _ = _save(_with_state(reseeded, prev, by, small),
+            packed, _ = _save(sj.histories(reseeded, prev),
                               f"{work}/state-{iteration}-reseeded")
             continue
         if not stats["moved"]:
             converged = True
             log.info("k-means converged after %d iterations", iteration)
             break
+    if not converged:
+        log.warning("k-means stopped after %d iterations without converging", max_iter)
     labels = packed.select(*by, F.array_sort(F.transform(
         "_centres", lambda c: F.struct(c["cx"].alias("cx"), c["cy"].alias("cy"),
                                        c["cluster"].alias("cluster")))).alias("_order"),
         "_centres")
     rank = F.array_position(F.transform("_order", lambda c: c["cluster"]), F.col("cluster"))
     final = (
-        _with_state(eligible, labels, by, small)
+        sj.points(eligible, labels)
         .select(*by, X, Y, W, ex.cluster, "_order")
         .select(*by, X, Y, W, rank.cast("int").alias("cluster"))
     )
@@ -259,6 +330,7 @@ def fit_kmeans(
     # Saved while the weighted points are still cached; a lazy frame would re-read them.
     too_small, _ = _save(too_small, f"{work}/too_small")
     eligible.unpersist()
+    unsalted.unpersist()
     wpoints.unpersist()
     return final, too_small
 
