@@ -45,3 +45,17 @@ def test_failed_ingest_leaves_tables_unchanged(spark, data_root, scratch):
         ingest.run_ingest(spark, members, scratch, blocker, f"{scratch}/staged.parquet")
     after = sorted(spark.read.parquet(f"{scratch}/activity_segments.parquet").collect())
     assert after == before
+
+
+def test_rerun_with_skip_stored_adds_nothing(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    _tables(spark, src, scratch)
+    members = spark.read.parquet(f"{src}/export_members.parquet")
+    args = (f"{scratch}/quarantine.parquet", f"{scratch}/staged.parquet")
+    ingest.run_ingest(spark, members, scratch, *args, skip_stored=True).collect()
+    seg = spark.read.parquet(f"{scratch}/activity_segments.parquet")
+    vis = spark.read.parquet(f"{scratch}/place_visits.parquet")
+    counts = (seg.count(), vis.count())
+    ingest.run_ingest(spark, members, scratch, *args, skip_stored=True).collect()
+    assert (spark.read.parquet(f"{scratch}/activity_segments.parquet").count(),
+            spark.read.parquet(f"{scratch}/place_visits.parquet").count()) == counts

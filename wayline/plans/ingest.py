@@ -149,11 +149,15 @@ def run_ingest(
     quarantine_path: str,
     staged_path: str,
     threshold: float = THRESHOLD,
+    skip_stored: bool = False,
 ) -> DataFrame:
     """Ingest ``members`` into the trip and visit tables under ``tables_dir``.
 
     The tables are folders (``<tables_dir>/activity_segments.parquet/`` and
-    ``place_visits.parquet/``).  Returns the per-member report.
+    ``place_visits.parquet/``).  Returns the per-member report.  Every kept element
+    is appended, as a plain re-run of an ingest would; with ``skip_stored`` only
+    elements not yet stored from the same member and position are, which makes a
+    re-run add nothing.
     """
     token = uuid.uuid4().hex[:12]
     semantic = members.filter(is_semantic_member("member_path")).withColumn(
@@ -163,10 +167,14 @@ def run_ingest(
         seg_path = table_path(tables_dir, ACTIVITY_SEGMENTS)
         vis_path = table_path(tables_dir, PLACE_VISITS)
         entries = _entries(parsed)
-        seg_rows = timeline.new_segment_rows(
-            entries, next_id(spark.read.parquet(seg_path)), threshold)
-        vis_rows = timeline.new_visit_rows(
-            entries, next_id(spark.read.parquet(vis_path)), threshold)
+        stored_seg, stored_vis = spark.read.parquet(seg_path), spark.read.parquet(vis_path)
+        seg_new = timeline.candidate_segment_rows(entries, threshold)
+        vis_new = timeline.candidate_visit_rows(entries, threshold)
+        if skip_stored:
+            seg_new = timeline.drop_already_stored(seg_new, stored_seg)
+            vis_new = timeline.drop_already_stored(vis_new, stored_vis)
+        seg_rows = timeline.number_new_rows(seg_new, next_id(stored_seg), timeline.SEGMENT_COLUMNS)
+        vis_rows = timeline.number_new_rows(vis_new, next_id(stored_vis), timeline.VISIT_COLUMNS)
         report = ingest_report(parsed, threshold)
         seg_rows.write.parquet(_pending(seg_path, token))
         vis_rows.write.parquet(_pending(vis_path, token))
