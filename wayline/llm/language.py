@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm.texts import id_remainder, map_rows, read_documents
+from wayline.llm.texts import id_remainder, map_rows, read_documents, type_of
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -118,8 +118,7 @@ def identify_languages(
             yield doc_id, *predict_language(text, model)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return map_rows(rows, score, f"doc_id {kind}, lang_pred string, score double")
+    return map_rows(rows, score, f"doc_id {type_of(rows, 'doc_id')}, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

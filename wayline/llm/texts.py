@@ -1,18 +1,17 @@
-"""Shared pieces of the text operators: table access and per-batch text mapping."""
+"""Shared pieces of the text operators: table access and per-partition row mapping."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wayline.sources.tables import read_table
 
-# Lower-cases A-Z only, byte by byte; UTF-8 bytes of other characters stay.
-ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
@@ -24,29 +23,45 @@ def id_remainder(doc_id: str, modulus: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus
 
 
+def type_of(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
+
+
 def map_rows(
     df: DataFrame,
     rows: Callable[[Iterable[tuple]], Iterator[tuple]],
     schema: str,
-    batch_rows: int = 2000,
+    batch_rows: int = 1000,
 ) -> DataFrame:
     """Run ``rows`` once per partition over an iterator of its rows as plain tuples.
 
-    ``rows`` yields result tuples in the order of ``schema``.  They are sent on in
-    batches, so a partition is never held in memory as a whole.
+    ``rows`` yields result tuples in the order of ``schema``.  They are sent on in Arrow
+    batches, so a partition is never held in memory as a whole.  Nulls arrive as None.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    fields = T.StructType.fromDDL(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow_schema = to_arrow_schema(fields)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        source = (row for batch in batches
-                  for row in zip(*(batch[c].tolist() for c in batch.columns), strict=True))
+        def packed(held: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(values, kind) for values, kind
+                 in zip(zip(*held, strict=True), arrow_schema.types, strict=True)],
+                schema=arrow_schema)
+
+        source = (row for batch in batches for part in slices(batch, batch_rows)
+                  for row in zip(*(c.to_pylist() for c in part.columns), strict=True))
         held: list[tuple] = []
         for row in rows(source):
             held.append(row)
             if len(held) >= batch_rows:
-                yield pd.DataFrame(held, columns=names)
+                yield packed(held)
                 held = []
         if held:
-            yield pd.DataFrame(held, columns=names)
+            yield packed(held)
+
+    return df.mapInArrow(run, fields)
+
 
-    return df.mapInPandas(run, schema)
+def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
