@@ -1,0 +1,38 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayline.operators.ids import written_copy
+
+
+def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``node, component`` for every node of the links ``a, b``; the component is its
+    smallest node.
+
+    Alternates two steps until nothing changes: every node hands its larger neighbours to
+    its smallest one, then its smaller neighbours.  The graph turns into stars around the
+    smallest nodes in a number of rounds that grows with the logarithm of its size.  Each
+    round is written below the checkpoint folder, which also cuts the lineage.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = written_copy(edges.where("u > v").distinct(), "links")
+    before = None
+    for _ in range(max_rounds):
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        before = now
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = larger.where("u > v").distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").select(F.explode(F.array(
+            F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
+        edges = written_copy(smaller.select(F.col("e.v").alias("u"), F.col("e.m").alias("v"))
+                             .where("u > v").distinct(), "links")
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
