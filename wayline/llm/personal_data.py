@@ -90,6 +90,7 @@ KINDS = (
 )
 BASIC_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_BONUS = 0.4
+MIN_SCORE = 0.5
 
 
 def spans_of(text: Column, kind: Kind, min_score: float) -> Column:
@@ -122,14 +123,16 @@ def spans_of(text: Column, kind: Kind, min_score: float) -> Column:
     return F.coalesce(per_text[0], F.array().cast(f"array<{SPAN}>"))
 
 
+def personal_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
+    """All kept spans of a text, ordered by kind (as listed in ``KINDS``) and start."""
+    return F.concat(*(spans_of(text, kind, min_score) for kind in KINDS))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       min_score: float = 0.5) -> DataFrame:
-    """``doc_id, text, spans``: each document with its spans, ordered by kind (as listed
-    in ``KINDS``) and start."""
-    text = F.col(text_col)
-    return docs.select(
-        F.col(id_col).alias("doc_id"), text.alias("text"),
-        F.concat(*(spans_of(text, kind, min_score) for kind in KINDS)).alias("spans"))
+                       min_score: float = MIN_SCORE) -> DataFrame:
+    """``doc_id, text, spans``: each document with its spans."""
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                       personal_spans(F.col(text_col), min_score).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

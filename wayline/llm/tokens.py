@@ -225,10 +225,15 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token counts of all documents, with digests of their ids and of the decoded text."""
-    path = vocabulary_path()
-    encoded = decode_documents(encode_documents(read_documents(spark, tables_dir), path), path)
+def token_digests(docs: DataFrame, path: str) -> DataFrame:
+    """Every document's tokens with their number and digests of the ids and of the text
+    that they decode to."""
+    encoded = decode_documents(encode_documents(docs, path), path)
     return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of all documents."""
+    return token_digests(read_documents(spark, tables_dir), vocabulary_path()).drop("ids")
