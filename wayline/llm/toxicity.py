@@ -188,20 +188,26 @@ def fit_curve(amounts: np.ndarray, toxic: np.ndarray, steps: int = 30) -> tuple[
     return float(at[0]), float(at[1])
 
 
-def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                       docs_per_label: int = 1500) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                       text_col: str = "text", label_col: str = "toxic",
+                       docs_per_label: int = 1000) -> ToxicityModel:
     """Fit on about ``docs_per_label`` documents of either label, chosen by a hash of their
-    text; equal texts are used once."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
-    rows = rows.where("text is not null and toxic in (0, 1)")
+    id; equal texts are used once.
+
+    The sample is drawn from the labels, which are small, and its ids are broadcast: only
+    the sampled documents' texts leave their tasks.
+    """
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
     spread = 1_000_000
     share = F.when(F.col("toxic") == 1, spread * docs_per_label // sizes[1] + 1).otherwise(
         spread * docs_per_label // sizes[0] + 1)
-    sample = sorted({(r["text"], r["toxic"]) for r in rows.where(
-        F.pmod(F.xxhash64("text"), F.lit(spread)) < share).toLocalIterator()})
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(spread)) < share)
+    texts_of = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    sample = sorted({(r["text"], r["toxic"]) for r in
+                     texts_of.join(F.broadcast(chosen), "id").select("text", "toxic").toLocalIterator()})
     texts = [WORD.findall(text) for text, _ in sample]
     toxic = np.array([label == 1 for _, label in sample])
     if toxic.all() or not toxic.any() or not any(texts):
@@ -263,8 +269,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids, is held out from fitting so that the scores can be evaluated on it."""
     docs = read_documents(spark, tables_dir)
     held_out = id_remainder("doc_id", 3) == 1
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels")
+    model = fit_toxicity_model(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
