@@ -16,31 +16,21 @@ from wayline.operators.ids import written_copy
 from wayline.sources.tables import read_table
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids aren't among the rejected ones.
-
-    The ids are written first, so that Spark knows their size and only broadcasts them if
-    they are few; otherwise it joins by id.
-    """
-    return docs.join(written_copy(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without text in any language."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
-    return without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
     groups = near_duplicates.similar_groups(docs)
-    return without(docs, groups.where("doc_id != component_id"))
+    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge"),
+                     "doc_id", "left_semi")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark text."""
-    found = decontamination.find_benchmark_words(docs, read_table(spark, tables_dir, "benchmark"))
-    return without(docs, found.where(F.size("hit_ends") > 0))
+    return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,10 +24,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm.texts import map_rows, read_documents, type_of
+from wayline.llm.texts import keep_rows, map_rows, read_documents, type_of
 from wayline.sources.tables import read_table
 
 WINDOW = 10
+PART_CHARS = 8_000_000  # benchmark text whose windows are broadcast at a time
 # Lower-cases A-Z, keeps a-z, 0-9 and bytes of non-ASCII characters, blanks the rest.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -118,7 +119,7 @@ def find_benchmark_words(
     item_col: str = "item_id",
     benchmark_text_col: str = "text",
     window: int = WINDOW,
-    part_chars: int = 8_000_000,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Per document row: ``doc_id, n_words``, the hit words as ranges ``hit_starts`` and
     ``hit_ends`` (word positions, end exclusive) and the ``items`` with an occurrence."""
@@ -149,6 +150,21 @@ def find_benchmark_words(
                         F.col("ends").alias("hit_ends"), "items")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
+                      item_col: str = "item_id", benchmark_text_col: str = "text",
+                      window: int = WINDOW, part_chars: int = PART_CHARS) -> DataFrame:
+    """The documents without any occurrence of a benchmark window, with all their columns."""
+    for part in benchmark_parts(benchmark, item_col, benchmark_text_col, part_chars):
+        shared = docs.sparkSession.sparkContext.broadcast(compile_patterns(part, window))
+
+        def clean(texts, shared=shared):
+            for words in map(words_of, texts):
+                yield not any(True for patterns in shared.value for _ in patterns.search(words))
+
+        docs = keep_rows(docs, text_col, clean)
+    return docs
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document come from benchmark texts, and from how many."""
     found = find_benchmark_words(read_documents(spark, tables_dir),

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm.texts import id_remainder, map_rows, read_documents, type_of
+from wayline.llm.texts import id_remainder, keep_rows, map_rows, read_documents, type_of
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -121,6 +121,13 @@ def identify_languages(
     return map_rows(rows, score, f"doc_id {type_of(rows, 'doc_id')}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The documents whose text is in some language, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_rows(docs, text_col, lambda texts: (
+        predict_language(text, shared.value)[0] != UNDETERMINED for text in texts))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document.  A quarter of the documents, told by a hash
     of their ids, is held out from fitting so that accuracy can be measured on it."""

@@ -173,7 +173,8 @@ def repeated_passages(rows: DataFrame, length: int = LENGTH) -> DataFrame:
                 for key, start, piece in pieces(data, (r["first"], r["last"], r["place"], r["n_runs"]), length):
                     yield key, doc, start, piece, r["known"]
 
-    sent = map_rows(rows.join(edges, "doc"), cut,
+    # Texts meet their ranges by id at every size; neither table has a size bound.
+    sent = map_rows(rows.join(edges.hint("merge"), "doc"), cut,
                     "key long, doc long, start int, bytes binary, known boolean")
     at_edges = find_edges(sent.repartition("key").sortWithinPartitions("key"), length)
     return whole.unionByName(at_edges).groupBy("doc").agg(
@@ -196,7 +197,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
             yield doc_id, len(data), kept, [a for a, _ in spans], [b for _, b in spans]
 
-    joined = keyed.join(found, "doc", "left").select("doc_id", "text", "starts", "ends")
+    joined = keyed.join(found.hint("merge"), "doc", "left").select("doc_id", "text", "starts", "ends")
     return map_rows(joined, remove, f"doc_id {type_of(rows, 'doc_id')}, n_bytes long, kept binary, "
                                     "starts array<int>, ends array<int>")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -63,5 +64,29 @@ def map_rows(
     return df.mapInArrow(run, fields)
 
 
+def keep_rows(df: DataFrame, column: str, keep: Callable[[Iterable], Iterator[bool]]) -> DataFrame:
+    """The rows for whose ``column`` value ``keep`` yields true.  It gets all values of a
+    partition in order.  Rows pass as Arrow batches, without a shuffle."""
+    place = df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: deque[pa.RecordBatch] = deque()
+
+        def values():
+            for batch in batches:
+                for part in slices(batch, 1000):
+                    held.append(part)
+                    yield from part.column(place).to_pylist()
+
+        kept: list[bool] = []
+        for verdict in keep(values()):
+            kept.append(bool(verdict))
+            if len(kept) == held[0].num_rows:
+                yield held.popleft().filter(pa.array(kept, pa.bool_()))
+                kept = []
+
+    return df.mapInArrow(run, df.schema)
+
+
 def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
