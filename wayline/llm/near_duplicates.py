@@ -224,8 +224,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
         "doc_id", "set_id", F.xxhash64("block", F.least("slice", "other"), F.greatest("slice", "other"))
         .alias("task"), (F.col("slice") > F.col("other")).cast("int").alias("side"))
+    # Texts meet their tasks by id at every size; the list of tasks has no size bound.
     with_text = rows.join(tasks.groupBy("doc_id").agg(
-        F.collect_list(F.struct("set_id", "task", "side")).alias("tasks")), "doc_id")
+        F.collect_list(F.struct("set_id", "task", "side")).alias("tasks")).hint("merge"), "doc_id")
 
     def cut(source):
         for text, tasks in source:
