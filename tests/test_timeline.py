@@ -132,3 +132,33 @@ def test_numeric_name_is_text_when_stored_and_null_in_schedule(spark):
     sched = loadable_visits(ent.withColumn("base_name", F.lit("x"))).first()
     assert sched.place is None
     assert sched.end_datetime == dt.datetime(2019, 2, 1)
+
+
+def test_only_whole_json_objects_are_documents(spark):
+    # Made-up texts around one valid document.
+    doc = '{"timelineObjects": [{"placeVisit": {}}]}'
+    texts = {f"{doc} junk": "corrupt", doc + doc: "corrupt", f"{doc},{doc}": "corrupt",
+             doc.replace('"', "'"): "corrupt", doc[:-1]: "corrupt", "": "corrupt", "5": "corrupt",
+             f"[{doc}]": "corrupt", "{}],[{}": "corrupt", f" {doc}\n": "ok", doc: "ok"}
+    rows = [(k, "s", "a.zip", f"{SEM}{k}.json", dt.datetime(2021, 1, 1), text) for k, text in enumerate(texts)]
+    rows.append((99, "s", "a.zip", f"{SEM}n.json", dt.datetime(2021, 1, 1), None))
+    found = {r.member_id: r.status for r in parse_documents(members_frame(spark, rows)).collect()}
+    assert found == {**dict(enumerate(texts.values())), 99: "corrupt"}
+
+
+def test_fields_of_other_types_only_cost_themselves(spark):
+    doc = {"timelineObjects": [
+        {"activitySegment": {"distance": "12", "startLocation": {"latitudeE7": 4.5e8, "longitudeE7": "x"}}},
+        {"placeVisit": {"visitConfidence": "80", "location": {"latitudeE7": True}}}]}
+    parsed = parse_documents(one_document(spark, doc))
+    ent = explode_entries(parsed, ["member_id", "subject_id", "archive_path", "member_path"])
+    trip = timeline.candidate_segment_rows(ent).first()
+    assert (trip.distance_meters, trip.start_latitude, trip.start_longitude) == (12.0, 45.0, None)
+    visit = timeline.candidate_visit_rows(ent).first()
+    assert (visit.visit_confidence, visit.latitude) == (80.0, None)
+
+
+def test_documents_are_parsed_once(spark, data_root):
+    entries = timeline.timeline_entries(spark.read.parquet(f"{data_root}/sf0.001/export_members.parquet"))
+    plan = timeline.candidate_segment_rows(entries)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.text import e7_to_degrees, normalize_confidence, source_file
 from wayline.operators.ids import assign_consecutive_ids
-from wayline.sources.documents import entry_kind, explode_entries, parse_documents
+from wayline.sources.documents import entry_kind, explode_entries, number, parse_documents
 from wayline.sources.tables import SEGMENT_COLUMNS, VISIT_COLUMNS
 
 DEFAULT_THRESHOLD = 50
@@ -39,7 +39,7 @@ def segment_kept(threshold: float = DEFAULT_THRESHOLD) -> Column:
 
 def visit_kept(threshold: float = DEFAULT_THRESHOLD) -> Column:
     """Visit confidence rule: keep at least ``threshold``; missing compares as 0."""
-    conf = F.coalesce(F.col("entry.placeVisit.visitConfidence"), F.lit(0.0))
+    conf = F.coalesce(number(F.col("entry.placeVisit.visitConfidence")), F.lit(0.0))
     return conf >= F.lit(float(threshold))
 
 
@@ -49,11 +49,11 @@ def flatten_segments(entries: DataFrame) -> DataFrame:
     return entries.select(
         s["duration"]["startTimestamp"].alias("start_timestamp"),
         s["duration"]["endTimestamp"].alias("end_timestamp"),
-        e7_to_degrees(s["startLocation"]["latitudeE7"]).alias("start_latitude"),
-        e7_to_degrees(s["startLocation"]["longitudeE7"]).alias("start_longitude"),
-        e7_to_degrees(s["endLocation"]["latitudeE7"]).alias("end_latitude"),
-        e7_to_degrees(s["endLocation"]["longitudeE7"]).alias("end_longitude"),
-        s["distance"].alias("distance_meters"),
+        e7_to_degrees(number(s["startLocation"]["latitudeE7"])).alias("start_latitude"),
+        e7_to_degrees(number(s["startLocation"]["longitudeE7"])).alias("start_longitude"),
+        e7_to_degrees(number(s["endLocation"]["latitudeE7"])).alias("end_latitude"),
+        e7_to_degrees(number(s["endLocation"]["longitudeE7"])).alias("end_longitude"),
+        number(s["distance"]).alias("distance_meters"),
         normalize_confidence(s["confidence"]).alias("confidence"),
         s["waypointPath"]["travelMode"].alias("travel_mode"),
         "subject_id",
@@ -71,12 +71,12 @@ def flatten_visits(entries: DataFrame) -> DataFrame:
     return entries.select(
         loc["name"].cast("string").alias("place_name"),
         loc["placeId"].alias("place_id"),
-        e7_to_degrees(loc["latitudeE7"]).alias("latitude"),
-        e7_to_degrees(loc["longitudeE7"]).alias("longitude"),
+        e7_to_degrees(number(loc["latitudeE7"])).alias("latitude"),
+        e7_to_degrees(number(loc["longitudeE7"])).alias("longitude"),
         loc["address"].alias("address"),
         v["duration"]["startTimestamp"].alias("start_timestamp"),
         v["duration"]["endTimestamp"].alias("end_timestamp"),
-        v["visitConfidence"].alias("visit_confidence"),
+        number(v["visitConfidence"]).alias("visit_confidence"),
         "subject_id",
         source_file("archive_path", "member_path").alias("source_file"),
         "entry_pos",

@@ -17,28 +17,15 @@ from wayline.sources.documents import (
 from wayline.sources.tables import read_members
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give JSON parsing all cores when the scan yields fewer splits than cores.
-
-    A large table is read in many splits and is left alone (no shuffle); a table
-    stored as one big file would otherwise be parsed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def semantic_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Semantic members with the columns the parsers need.  The path filters reach
     the Parquet scan as pushed string filters."""
-    semantic = (
+    return (
         read_members(spark, tables_dir)
         .filter(is_semantic_member("member_path"))
         .select("member_id", "subject_id", "archive_path", "member_path",
                 base_name("member_path").alias("base_name"), "content")
     )
-    return spread_for_parsing(semantic)
 
 
 def archive_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
