@@ -147,3 +147,10 @@ def test_pooled_job_converged_on_stored_table(spark, data_root):
     for c, (cx, cy) in got.items():
         assert summary[c].n_visits == labels.count(c)
         assert abs(cx - cents[c][0]) < 1e-9 and abs(cy - cents[c][1]) < 1e-9
+
+
+def test_unconverged_fit_raises(spark):
+    points = spark.createDataFrame([("s", float(x), float(x * x % 7)) for x in range(60)],
+                                   "subject_id string, longitude double, latitude double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        clustering.fit_kmeans(points, ["subject_id"], max_iter=1)

@@ -263,7 +263,7 @@ def fit_kmeans(
     by: list[str],
     k: int = 5,
     seed: int = 123,
-    max_iter: int = 300,
+    max_iter: int = 10_000,
     broadcast_limit_bytes: int = 64 << 20,
     points_per_task: int = 1_000_000,
 ) -> tuple[DataFrame, DataFrame]:
@@ -272,7 +272,8 @@ def fit_kmeans(
     Histories with fewer than k distinct points are not clustered; they are returned
     in the second frame (by..., n_distinct_points).  The first frame is the final
     assignment of distinct weighted points (by..., longitude, latitude, w, cluster),
-    clusters numbered 1..k by centre longitude then latitude.
+    clusters numbered 1..k by centre longitude then latitude.  It is always a converged
+    one: a fit that still changes after ``max_iter`` iterations raises an error.
     """
     wpoints = weighted_points(points, by).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = groups_by_distinct_points(wpoints, by)
@@ -315,7 +316,7 @@ def fit_kmeans(
             log.info("k-means converged after %d iterations", iteration)
             break
     if not converged:
-        log.warning("k-means stopped after %d iterations without converging", max_iter)
+        raise RuntimeError(f"k-means did not converge in {max_iter} iterations")
     labels = packed.select(*by, F.array_sort(F.transform(
         "_centres", lambda c: F.struct(c["cx"].alias("cx"), c["cy"].alias("cy"),
                                        c["cluster"].alias("cluster")))).alias("_order"),

@@ -43,7 +43,10 @@ def place_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unclustered_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects with too few distinct visited points to form five clusters."""
-    return per_subject_clusters(spark, tables_dir)[1]
+    points = clustering.weighted_points(
+        _points(spark, tables_dir).select("subject_id", "longitude", "latitude"), ["subject_id"])
+    sizes = clustering.groups_by_distinct_points(points, ["subject_id"])
+    return sizes.filter(F.col("n_distinct_points") < K)
 
 
 def visit_cluster_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
