@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import one_document
 from wayline.functions.text import base_name
 from wayline.operators import schedule as ops
+from wayline.plans import schedule as plans
 from wayline.sources.documents import explode_entries, parse_documents, timeline_schema
 
 # (entry_pos, name, start) -- every visit lasts three hours.
@@ -91,3 +92,13 @@ def test_repartitioning_changes_nothing(schedule):
     visits, _, sched = schedule
     again = ops.weekly_schedule(ops.slot_place_counts(visits.repartition(7)))
     assert sorted(again.collect()) == sorted(sched.collect())
+
+
+def test_jobs_take_another_range_and_name_length(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    later = {"start": "2019-08-01T00:00:00Z", "end": "2021-06-30T00:00:00Z"}
+    rows = plans.schedule_visits(spark, tables, name_length=4, **later).collect()
+    assert rows and min(r.start_datetime for r in rows).isoformat() >= "2019-08-01"
+    assert max(len(r.place) for r in rows if r.place) == 4
+    slots = plans.weekly_schedule(spark, tables, **later)
+    assert slots.count() == 168 * len({r.subject_id for r in rows})

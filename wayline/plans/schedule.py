@@ -3,6 +3,9 @@
 The schedule reads the current copy of each document (see ``stage_latest_documents``)
 and never the stored visit table.  Documents are parsed where they lie; only the
 small staging keys and the projected visit rows are shuffled.
+
+Jobs with ``**options`` accept ``start`` and ``end``, the range of visit starts to use
+(both included), and ``name_length``, how many characters tell places apart.
 """
 
 from __future__ import annotations
@@ -36,77 +39,80 @@ def staged_visit_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entries.join(current, "member_id", "left_semi")
 
 
-def loadable_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.loadable_visits(staged_visit_entries(spark, tables_dir))
+def loadable_visits(spark: SparkSession, tables_dir: str,
+                    name_length: int = ops.NAME_LENGTH) -> DataFrame:
+    return ops.loadable_visits(staged_visit_entries(spark, tables_dir), name_length)
 
 
 def schedule_visits_frame(spark: SparkSession, tables_dir: str,
                           start: str = ops.SCHEDULE_START,
-                          end: str = ops.SCHEDULE_END) -> DataFrame:
-    return ops.with_slot(loadable_visits(spark, tables_dir).filter(ops.in_range(start, end)))
+                          end: str = ops.SCHEDULE_END,
+                          name_length: int = ops.NAME_LENGTH) -> DataFrame:
+    visits = loadable_visits(spark, tables_dir, name_length)
+    return ops.with_slot(visits.filter(ops.in_range(start, end)))
 
 
-def schedule_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_visits(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Visits of the schedule range with UTC weekday, hour and 10-character name."""
-    return schedule_visits_frame(spark, tables_dir).select(
+    return schedule_visits_frame(spark, tables_dir, **options).select(
         "subject_id", "member_id", "entry_pos", "place", "start_datetime",
         "end_datetime", "day_of_week", "hour")
 
 
-def slot_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.slot_place_counts(schedule_visits_frame(spark, tables_dir))
+def slot_place_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return ops.slot_place_counts(schedule_visits_frame(spark, tables_dir, **options))
 
 
-def hourly_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_place_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Named visits per subject, hour and place, with the first sighting."""
-    hourly = ops.hourly_place_counts(slot_place_counts(spark, tables_dir))
+    hourly = ops.hourly_place_counts(slot_place_counts(spark, tables_dir, **options))
     return hourly.select(
         "subject_id", "hour", "place", "n",
         F.col("first_seen.base_name").alias("first_base_name"),
         F.col("first_seen.entry_pos").alias("first_entry_pos"))
 
 
-def slot_modal_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+def slot_modal_place(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Most frequent named place per subject, weekday and hour."""
-    return ops.slot_modal_place(slot_place_counts(spark, tables_dir))
+    return ops.slot_modal_place(slot_place_counts(spark, tables_dir, **options))
 
 
-def schedule_slot_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_slot_confidence(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """How firm each observed slot of the weekly schedule is: the modal place's share
     of the visits starting in that slot, so a habit can be told from a coin toss."""
-    return ops.slot_confidence(slot_place_counts(spark, tables_dir))
+    return ops.slot_confidence(slot_place_counts(spark, tables_dir, **options))
 
 
-def rank_hourly_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_hourly_places(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Places of each subject and hour ranked by visits starting in that hour."""
-    hourly = ops.hourly_place_counts(slot_place_counts(spark, tables_dir))
+    hourly = ops.hourly_place_counts(slot_place_counts(spark, tables_dir, **options))
     return ops.rank_hourly_places(hourly).select("subject_id", "hour", "place", "n", "rank")
 
 
-def top_hourly_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_hourly_place(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The schedule's fallback: each subject's top place per hour."""
-    hourly = ops.hourly_place_counts(slot_place_counts(spark, tables_dir))
+    hourly = ops.hourly_place_counts(slot_place_counts(spark, tables_dir, **options))
     return ops.top_hourly_place(hourly)
 
 
-def weekly_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_schedule(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """168 slots per subject with the place and the fill rule used."""
-    return ops.weekly_schedule(slot_place_counts(spark, tables_dir))
+    return ops.weekly_schedule(slot_place_counts(spark, tables_dir, **options))
 
 
-def weekly_schedule_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_schedule_wide(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The weekly schedule as 24 rows per subject, one column per weekday."""
-    return ops.pivot_schedule(weekly_schedule(spark, tables_dir))
+    return ops.pivot_schedule(weekly_schedule(spark, tables_dir, **options))
 
 
-def schedule_place_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_place_codes(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Each slot's place with a per-subject colour code."""
-    return ops.place_codes(weekly_schedule(spark, tables_dir))
+    return ops.place_codes(weekly_schedule(spark, tables_dir, **options))
 
 
-def schedule_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_fill_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Slots per fill rule for every subject with a schedule."""
-    return ops.fill_counts(weekly_schedule(spark, tables_dir))
+    return ops.fill_counts(weekly_schedule(spark, tables_dir, **options))
 
 
 def schedule_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
