@@ -59,3 +59,52 @@ def test_rerun_with_skip_stored_adds_nothing(spark, data_root, scratch):
     ingest.run_ingest(spark, members, scratch, *args, skip_stored=True).collect()
     assert (spark.read.parquet(f"{scratch}/activity_segments.parquet").count(),
             spark.read.parquet(f"{scratch}/place_visits.parquet").count()) == counts
+
+
+@pytest.mark.parametrize("failing", [1, 3])
+def test_failed_publish_is_undone(spark, data_root, scratch, monkeypatch, failing):
+    """Fails between part files, and between the two tables."""
+    src = os.path.join(data_root, "sf0.001")
+    _tables(spark, src, scratch)
+    names = ("activity_segments", "place_visits")
+    before = [spark.read.parquet(f"{scratch}/{n}.parquet").count() for n in names]
+    rename_all = ingest.rename_all
+
+    def break_off(spark, moves):
+        assert len(moves) > failing
+        source, target = moves[failing]
+        rename_all(spark, [*moves[:failing], (f"{source}-missing", target)])
+
+    monkeypatch.setattr(ingest, "rename_all", break_off)
+    members = spark.read.parquet(f"{src}/export_members.parquet").repartition(4)
+    args = (f"{scratch}/quarantine.parquet", f"{scratch}/staged.parquet")
+    with pytest.raises(Exception):
+        ingest.run_ingest(spark, members, scratch, *args)
+    assert [spark.read.parquet(f"{scratch}/{n}.parquet").count() for n in names] == before
+
+
+def test_interrupted_publish_is_undone_by_the_next_ingest(spark, data_root, scratch, monkeypatch):
+    src = os.path.join(data_root, "sf0.001")
+    _tables(spark, src, scratch)
+    segments = f"{scratch}/activity_segments.parquet"
+    before = spark.read.parquet(segments).count()
+    rename_all = ingest.rename_all
+
+    def die(spark, moves):
+        rename_all(spark, moves[:1])
+        raise KeyboardInterrupt
+
+    members = spark.read.parquet(f"{src}/export_members.parquet")
+    args = (f"{scratch}/quarantine.parquet", f"{scratch}/staged.parquet")
+    monkeypatch.setattr(ingest, "rename_all", die)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.run_ingest(spark, members, scratch, *args)
+    monkeypatch.setattr(ingest, "rename_all", rename_all)
+    report = ingest.run_ingest(spark, members, scratch, *args, skip_stored=True).collect()
+    stored = spark.read.parquet(segments)
+    assert stored.count() == before + sum(r.n_segments for r in report)
+    assert stored.select("id").distinct().count() == stored.count()
+    again = ingest.run_ingest(spark, members, scratch, *args, skip_stored=True).collect()
+    assert sum(r.n_segments + r.n_visits for r in again) == 0
+    quarantine = spark.read.parquet(args[0])
+    assert quarantine.count() == quarantine.select("member_id").distinct().count()

@@ -2,8 +2,8 @@
 
 The report, the new rows and the upserts read the semantic members once and parse
 them with a fixed schema; the new rows are written once below the checkpoint folder
-before they are numbered, so numbering does not parse the documents again.  New ids continue after each table's largest id, in
-(archive_path, member_path, entry_pos) order (see ``wayline.operators.ids``).
+before they are numbered, so numbering does not parse the documents again.  New ids continue after each table's
+largest id, in (archive_path, member_path, entry_pos) order (see ``wayline.operators.ids``).
 
 ``run_ingest`` performs the whole batch ingest with side effects: it appends the
 new rows to both tables, writes the corrupt and key-less members to a quarantine
@@ -11,8 +11,8 @@ table and the keys of the current document copies (subject, base name, member id
 and path, number of copies) to the staged set.  Every output is first
 written under a ``_pending-<token>`` folder inside its target (invisible to
 readers, since Spark skips names starting with ``_``); only when all writes have
-succeeded are the part files renamed into place.  A failed run therefore leaves
-both tables unchanged.
+succeeded are the part files of both tables renamed into place, and a failing rename
+undoes the others.  A failed run therefore leaves both tables unchanged.
 """
 
 from __future__ import annotations
@@ -25,20 +25,24 @@ from pyspark.sql import functions as F
 
 from wayline.functions.text import base_name, is_semantic_member
 from wayline.operators import timeline
-from wayline.operators.ids import next_id
+from wayline.operators.ids import next_id, written_copy
 from wayline.plans.documents import semantic_members
-from wayline.sources.documents import entry_kind, explode_entries, parse_documents
+from wayline.sources.documents import entry_kind, explode_entries, number, parse_documents
 from wayline.sources.members import stage_latest_documents
 from wayline.sources.tables import (
     ACTIVITY_SEGMENTS,
     PLACE_VISITS,
+    hadoop_fs,
     read_members,
     read_segments,
     read_visits,
+    rename_all,
     table_path,
 )
 
 THRESHOLD = timeline.DEFAULT_THRESHOLD
+REPORT_COLUMNS = ["member_id", "subject_id", "member_path", "status", "n_entries",
+                  "n_segments", "n_visits"]
 
 
 def _entries(parsed: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def ingest_report(parsed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         return keep
 
     def vis_kept(e):
-        conf = F.coalesce(e["placeVisit"]["visitConfidence"], F.lit(0.0))
+        conf = F.coalesce(number(e["placeVisit"]["visitConfidence"]), F.lit(0.0))
         return (entry_kind(e) == "visit") & (conf >= F.lit(float(threshold)))
 
     n_entries = F.when(F.col("status") == "ok", F.size("doc.timelineObjects")).otherwise(0)
@@ -86,34 +90,38 @@ def ingest_takeout_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_report(parsed_members(spark, tables_dir))
 
 
-def new_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_segment_rows(spark: SparkSession, tables_dir: str,
+                   threshold: float = THRESHOLD) -> DataFrame:
     """Trip rows the export documents add, with ids after the stored ones."""
     entries = _entries(parsed_members(spark, tables_dir))
-    return timeline.new_segment_rows(entries, next_id(read_segments(spark, tables_dir)),
+    return timeline.new_segment_rows(entries, next_id(read_segments(spark, tables_dir)), threshold,
                                      save_rows=True)
 
 
-def new_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_visit_rows(spark: SparkSession, tables_dir: str,
+                   threshold: float = THRESHOLD) -> DataFrame:
     """Visit rows the export documents add, with ids after the stored ones."""
     entries = _entries(parsed_members(spark, tables_dir))
-    return timeline.new_visit_rows(entries, next_id(read_visits(spark, tables_dir)),
+    return timeline.new_visit_rows(entries, next_id(read_visits(spark, tables_dir)), threshold,
                                    save_rows=True)
 
 
-def upsert_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_segment_rows(spark: SparkSession, tables_dir: str,
+                      threshold: float = THRESHOLD) -> DataFrame:
     """New trip rows not yet stored from the same member and position."""
     stored = read_segments(spark, tables_dir)
     entries = _entries(parsed_members(spark, tables_dir))
-    fresh = timeline.drop_already_stored(timeline.candidate_segment_rows(entries), stored)
+    fresh = timeline.drop_already_stored(timeline.candidate_segment_rows(entries, threshold), stored)
     return timeline.number_new_rows(fresh, next_id(stored), timeline.SEGMENT_COLUMNS,
                                     save_rows=True)
 
 
-def upsert_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_visit_rows(spark: SparkSession, tables_dir: str,
+                      threshold: float = THRESHOLD) -> DataFrame:
     """New visit rows not yet stored from the same member and position."""
     stored = read_visits(spark, tables_dir)
     entries = _entries(parsed_members(spark, tables_dir))
-    fresh = timeline.drop_already_stored(timeline.candidate_visit_rows(entries), stored)
+    fresh = timeline.drop_already_stored(timeline.candidate_visit_rows(entries, threshold), stored)
     return timeline.number_new_rows(fresh, next_id(stored), timeline.VISIT_COLUMNS,
                                     save_rows=True)
 
@@ -127,19 +135,45 @@ def _pending(path: str, token: str) -> str:
     return f"{path.rstrip('/')}/_pending-{token}"
 
 
-def _publish(spark: SparkSession, pending: str, target: str, token: str) -> int:
-    """Rename the part files of a pending folder into the table folder."""
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    src = Path(pending)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    moved = 0
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if name.startswith("part-"):
-            fs.rename(status.getPath(), Path(f"{target.rstrip('/')}/{token}-{name}"))
-            moved += 1
-    return moved
+def _part_moves(spark: SparkSession, folder: str, target: str, prefix: str,
+                new_prefix: str) -> list[tuple[str, str]]:
+    """Renames that take the files of ``folder`` named ``prefix...`` to ``target``."""
+    fs, path, _ = hadoop_fs(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return [(f"{folder}/{name}", f"{target}/{new_prefix}{name.removeprefix(prefix)}")
+            for name in sorted(names) if name.startswith(prefix)]
+
+
+def publish_pending(spark: SparkSession, tables_dir: str, paths: list[str], token: str) -> None:
+    """Move the pending rows of all tables into place, or none of them.
+
+    A failing rename undoes those before it.  While files move, a journal file lies in
+    ``tables_dir``; if the process dies, the next ingest finds it and undoes the moves.
+    """
+    fs, journal, _ = hadoop_fs(spark, f"{tables_dir.rstrip('/')}/_ingest-{token}")
+    fs.create(journal).close()
+    rename_all(spark, [move for path in paths for move in _part_moves(
+        spark, _pending(path, token), path.rstrip("/"), "part-", f"{token}-part-")])
+    fs.delete(journal, False)
+
+
+def undo_interrupted(spark: SparkSession, tables_dir: str, paths: list[str]) -> None:
+    """Take back what ingests published that died half-way.  Only one ingest may run on
+    the same tables at a time."""
+    fs, folder, jvm = hadoop_fs(spark, tables_dir.rstrip("/"))
+    for name in [f.getPath().getName() for f in fs.listStatus(folder)]:
+        if name.startswith("_ingest-"):
+            token = name.removeprefix("_ingest-")
+            rename_all(spark, [move for path in paths for move in _part_moves(
+                spark, path.rstrip("/"), _pending(path, token), f"{token}-part-", "part-")])
+            rename_all(spark, [(f"{folder}/{name}", f"{folder}/_undone-{token}")])
+
+
+def _added_rows(report: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The report with ``column`` counting the rows that each document really adds."""
+    counts = rows.groupBy("archive_path", "member_path").agg(F.count("*").alias("_n"))
+    return (report.drop(column).join(counts, ["archive_path", "member_path"], "left")
+            .withColumn(column, F.coalesce("_n", F.lit(0).cast("long"))).drop("_n"))
 
 
 def run_ingest(
@@ -160,12 +194,13 @@ def run_ingest(
     re-run add nothing.
     """
     token = uuid.uuid4().hex[:12]
+    tables = [table_path(tables_dir, name) for name in (ACTIVITY_SEGMENTS, PLACE_VISITS)]
+    undo_interrupted(spark, tables_dir, tables)
     semantic = members.filter(is_semantic_member("member_path")).withColumn(
         "base_name", base_name("member_path"))
     parsed = parse_documents(semantic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        seg_path = table_path(tables_dir, ACTIVITY_SEGMENTS)
-        vis_path = table_path(tables_dir, PLACE_VISITS)
+        seg_path, vis_path = tables
         entries = _entries(parsed)
         stored_seg, stored_vis = spark.read.parquet(seg_path), spark.read.parquet(vis_path)
         seg_new = timeline.candidate_segment_rows(entries, threshold)
@@ -175,17 +210,22 @@ def run_ingest(
             vis_new = timeline.drop_already_stored(vis_new, stored_vis)
         seg_rows = timeline.number_new_rows(seg_new, next_id(stored_seg), timeline.SEGMENT_COLUMNS)
         vis_rows = timeline.number_new_rows(vis_new, next_id(stored_vis), timeline.VISIT_COLUMNS)
-        report = ingest_report(parsed, threshold)
+        report = ingest_report(parsed, threshold).join(
+            parsed.select("member_id", "archive_path"), "member_id")
+        for rows, column in ((seg_new, "n_segments"), (vis_new, "n_visits")):
+            report = _added_rows(report, rows, column)
+        report = written_copy(report.select(*REPORT_COLUMNS), "ingest-report")
         seg_rows.write.parquet(_pending(seg_path, token))
         vis_rows.write.parquet(_pending(vis_path, token))
-        parsed.filter(F.col("status") != "ok").select(
-            "member_id", "subject_id", "archive_path", "member_path", "status", "content",
-        ).write.mode("append").parquet(quarantine_path)
+        bad = parsed.filter(F.col("status") != "ok").select(
+            "member_id", "subject_id", "archive_path", "member_path", "status", "content")
+        if hadoop_fs(spark, quarantine_path)[0].exists(hadoop_fs(spark, quarantine_path)[1]):
+            bad = bad.join(spark.read.schema(bad.schema).parquet(quarantine_path), "member_id", "left_anti")
+        bad.write.mode("append").parquet(quarantine_path)
         # The staged set holds keys into the members table, not document text: a join
         # back to the text would shuffle every document on member_id.
         stage_latest_documents(members).write.mode("overwrite").parquet(staged_path)
-        _publish(spark, _pending(seg_path, token), seg_path, token)
-        _publish(spark, _pending(vis_path, token), vis_path, token)
+        publish_pending(spark, tables_dir, tables, token)
         return report
     finally:
         parsed.unpersist()

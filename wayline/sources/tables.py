@@ -56,13 +56,30 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath, jvm
 
 
+def rename_all(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Rename files from their first to their second path, all or none: if one can't be
+    renamed, those before it are moved back and an error is raised."""
+    done: list[tuple[str, str]] = []
+    try:
+        for source, target in moves:
+            fs, path, jvm = hadoop_fs(spark, source)
+            if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(target)):
+                raise RuntimeError(f"could not move {source} to {target}")
+            done.append((source, target))
+    except Exception:
+        for source, target in reversed(done):
+            fs, path, jvm = hadoop_fs(spark, target)
+            fs.rename(path, jvm.org.apache.hadoop.fs.Path(source))
+        raise
+
+
 def replace_table(df: DataFrame, path: str) -> str | None:
     """Replace the table at ``path`` with ``df``.
 
@@ -75,7 +92,7 @@ def replace_table(df: DataFrame, path: str) -> str | None:
     token = uuid.uuid4().hex[:12]
     staged = f"{path.rstrip('/')}.staged-{token}"
     df.write.mode("errorifexists").parquet(staged)
-    fs, target, jvm = _hadoop_fs(spark, path)
+    fs, target, jvm = hadoop_fs(spark, path)
     staged_path = jvm.org.apache.hadoop.fs.Path(staged)
     previous = None
     if fs.exists(target):

@@ -107,6 +107,7 @@ def start_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     max_files: int | None = None,
+    threshold: float = timeline.DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Start streaming ingest of the export-member files under ``members_path``."""
     schema = spark.read.parquet(members_path).schema
@@ -116,7 +117,7 @@ def start_ingest(
                 _largest_id(spark.read.parquet(visits_table)))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, base_ids, out_dir)
+        ingest_batch(batch, batch_id, base_ids, out_dir, threshold)
 
     writer = source.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint_path)
