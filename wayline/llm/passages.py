@@ -9,7 +9,8 @@ therefore brought together first, by a mark that follows from their content alon
 smallest hash among their 32-byte substrings.
 
 1. Neighbouring 200-byte strings mostly share their mark.  Each such run travels as a few
-   numbers: its mark and a hash of all its bytes.
+   numbers: its mark and a hash of all its bytes.  Runs that repeat within a document
+   travel once, so a text that goes round in circles doesn't crowd one mark.
 2. A run whose mark occurs nowhere else holds no repeated string.  A run whose bytes occur
    again is repeated as a whole.  Only the others, around the edges of repeated passages,
    send their bytes.
@@ -148,16 +149,23 @@ def repeated_passages(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     def describe(source):
         for doc, text in source:
             data = np.frombuffer((text or "").encode(), np.uint8)
-            first, last, place, marks, hashes = runs(data, length)
-            yield from zip([doc] * len(first), first.tolist(), last.tolist(), place.tolist(),
-                           marks.tolist(), hashes.tolist(), strict=True)
+            found = runs(data, length)
+            _, one, number, copies = np.unique(
+                found[4], return_index=True, return_inverse=True, return_counts=True)
+            again = copies[number] > 1
+            for start, end in merged(list(zip(found[0][again].tolist(), (found[1][again] + length).tolist(),
+                                              strict=True))):
+                # Settled within the document: a mark of its own spreads these rows.
+                yield doc, start, end - length, start, doc ^ start, doc ^ start, 2
+            for row in zip(*(part[one].tolist() for part in found), np.minimum(copies, 2).tolist(), strict=True):
+                yield doc, *row
 
     by_mark, by_bytes = Window.partitionBy("mark"), Window.partitionBy("mark", "hash")
-    found = map_rows(rows, describe, "doc long, first int, last int, place int, mark long, hash long",
+    found = map_rows(rows, describe, "doc long, first int, last int, place int, mark long, hash long, copies int",
                      batch_rows=20_000).repartition("mark")
     found = (
-        found.withColumn("n_runs", F.count("*").over(by_mark)).where("n_runs > 1")
-        .withColumn("n_equal", F.count("*").over(by_bytes))
+        found.withColumn("n_runs", F.sum("copies").over(by_mark)).where("n_runs > 1")
+        .withColumn("n_equal", F.sum("copies").over(by_bytes))
         .withColumn("copy", F.row_number().over(by_bytes.orderBy("doc", "first"))))
     found = written_copy(found, "runs")
     whole = found.where("n_equal > 1").select(
