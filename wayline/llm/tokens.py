@@ -32,7 +32,7 @@ VOCABULARY = "word_bpe_49k.json"
 WINDOW_DOUBLINGS = 5  # the rolling hash covers 2**5 bytes
 CUT_MASK = np.uint32(0x7FF << 21)  # a cut every 2048 bytes on average
 MAX_CHUNK = 1 << 14
-KNOWN_WORDS = 400_000  # words whose tokens a Python worker remembers at a time
+KNOWN_WORDS = 200_000  # words whose tokens a Python worker remembers at a time
 
 
 def cuts(data: bytes) -> list[int]:
