@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from wayline.operators import stats
@@ -75,3 +76,25 @@ def test_activity_span_odd_rows(spark):
         # only an unparsable start: kept, with no dates
         "c": (None, None, 0, None, None, 0, 0),
     }
+
+
+def test_exact_quantiles_of_ties_nulls_and_negatives(spark):
+    draw = random.Random(3)
+    values = {"a": [draw.choice([0.0, 1.5, -2.0, 7.25]) for _ in range(301)],
+              "b": [draw.lognormvariate(3, 2) for _ in range(500)], "c": [5.0], "d": [None, None],
+              None: [1.0, None, 2.0], "e": [-1e9, 1e9, 0.25, 0.25, 1e-9]}
+    rows = [(key, v) for key, group in values.items() for v in group]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    found = {r.k: r for r in stats.six_number_summary(df, "v", ["k"]).collect()}
+    assert set(found) == set(values)
+    for key, group in values.items():
+        known = sorted(v for v in group if v is not None)
+        got = [found[key].q1, found[key].median, found[key].q3]
+        if not known:
+            assert got == [None] * 3
+            continue
+        for p, q in zip((0.25, 0.5, 0.75), got, strict=True):
+            place = (len(known) - 1) * p
+            low, high = known[math.floor(place)], known[math.ceil(place)]
+            assert math.isclose(q, low + (high - low) * (place - math.floor(place)), rel_tol=1e-12, abs_tol=1e-9)
+    assert stats.six_number_summary(df, "v", []).first().n_values == sum(v is not None for _, v in rows)

@@ -2,15 +2,14 @@
 
 Every function takes ``by``, the grouping columns that identify one history
 (``["subject_id"]`` by default); ``by=[]`` pools all rows.  Quantiles are exact and
-interpolated linearly at 0-based position (n-1)p.  The exact ``percentile``
-aggregate keeps one counter per distinct value of a group, so its memory follows
-the number of distinct durations or distances (bounded by their resolution), not
-the number of rows; ``approx_quantiles`` is the cheap alternative.
+interpolated linearly at 0-based position (n-1)p.  ``exact_quantiles`` finds them in
+steps that never bring a whole history into one task; ``approx_quantiles`` is the cheap
+alternative.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BY_SUBJECT = ("subject_id",)
@@ -21,32 +20,72 @@ def _value(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def summary_columns(value: Column | str) -> list[Column]:
-    """n_values, min, q1, median, mean, q3, max over non-NULL values, and n_null."""
-    v = _value(value)
-    q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-    return [
-        F.count(v).alias("n_values"),
-        F.min(v).cast("double").alias("min"),
-        q.alias("_q"),
-        F.avg(v).alias("mean"),
-        F.max(v).cast("double").alias("max"),
-        F.count_if(v.isNull()).alias("n_null"),
-    ]
-
-
-def _finish_summary(agg: DataFrame, by: list[str]) -> DataFrame:
-    return agg.select(
-        *by, "n_values", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        "mean", F.col("_q")[2].alias("q3"), "max", "n_null",
-    )
+def _same_group(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Join on ``columns`` with NULL equal to NULL, keeping the left side's columns."""
+    right = right.select(*(F.col(c).alias(f"_r_{c}") if c in columns else c for c in right.columns))
+    same = F.lit(True)
+    for c in columns:
+        same = same & left[c].eqNullSafe(right[f"_r_{c}"])
+    return left.join(right, same, how).drop(*(f"_r_{c}" for c in columns))
+
+
+def exact_quantiles(df: DataFrame, value: Column | str, by, probabilities: list[float]) -> DataFrame:
+    """``by..., _q``: the exact quantiles of the non-NULL values of each group.
+
+    Equal values are counted first.  Coarse value ranges, a few hundred per group, then
+    tell in which range each wanted rank lies, and only the values of those ranges are
+    put in order, range by range.
+    """
+    by = list(by)
+    v = _value(value).cast("double")
+    counted = df.select(*by, v.alias("_v")).where("_v is not null").groupBy(*by, "_v").agg(
+        F.count("*").alias("_n"))
+    # Ranges of about 4 % around a value, in the order of the values.
+    counted = counted.withColumn("_range", (F.signum("_v") * F.floor(
+        16 * F.log2(1 + F.abs("_v")))).cast("int"))
+    group = Window.partitionBy(*by)
+    ranges = counted.groupBy(*by, "_range").agg(F.sum("_n").alias("_in_range"))
+    ranges = ranges.withColumn("_total", F.sum("_in_range").over(group)).withColumn(
+        "_before", F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range"))
+    places = [(F.col("_total") - 1) * F.lit(p) for p in probabilities]
+    wanted = F.array(*(step(place).cast("long") for place in places for step in (F.floor, F.ceil)))
+    ranges = ranges.withColumn("_wanted", wanted).where(F.exists("_wanted", lambda rank: (
+        rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_in_range"))))
+    inside = Window.partitionBy(*by, "_range").orderBy("_v")
+    ordered = _same_group(counted, ranges, [*by, "_range"], "inner").withColumn(
+        "_end", F.col("_before") + F.sum("_n").over(inside))
+
+    def at_rank(k: int) -> Column:
+        rank = F.col("_wanted")[k]
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_v")))
+
+    found = ordered.groupBy(*by).agg(F.first("_total").alias("_total"), *(
+        at_rank(k).alias(f"_{k}") for k in range(2 * len(probabilities))))
+
+    def between(k: int, place: Column) -> Column:
+        low, high, part = F.col(f"_{2 * k}"), F.col(f"_{2 * k + 1}"), place - F.floor(place)
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    return found.select(*by, F.array(*(between(k, place) for k, place in enumerate(places))).alias("_q"))
+
+
+def with_quantiles(totals: DataFrame, df: DataFrame, value: Column | str, by,
+                   probabilities: list[float]) -> DataFrame:
+    """``totals`` (one row per group) with ``_q``; NULL for groups without values."""
+    return _same_group(totals, exact_quantiles(df, value, by, probabilities), list(by), "left")
 
 
 def six_number_summary(df: DataFrame, value: Column | str, by=BY_SUBJECT) -> DataFrame:
     """Six-number summary and missing count of one measure per group."""
-    by = list(by)
-    return _finish_summary(df.groupBy(*by).agg(*summary_columns(value)), by)
+    by, v = list(by), _value(value)
+    totals = df.groupBy(*by).agg(
+        F.count(v).alias("n_values"), F.min(v).cast("double").alias("min"), F.avg(v).alias("mean"),
+        F.max(v).cast("double").alias("max"), F.count_if(v.isNull()).alias("n_null"))
+    return with_quantiles(totals, df, v, by, QUARTILES).select(
+        *by, "n_values", "min",
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+        "mean", F.col("_q")[2].alias("q3"), "max", "n_null",
+    )
 
 
 def approx_quantiles(df: DataFrame, value: Column | str, by=BY_SUBJECT,
@@ -87,8 +126,10 @@ def period_daily_counts(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
 def period_distance_stats(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """Mean and exact median of non-NULL distances per period (NULL when none)."""
     d = F.col("distance_meters")
-    return seg.groupBy(*by, "period").agg(
-        F.avg(d).alias("avg_distance"), F.median(d).alias("median_distance"))
+    by = [*by, "period"]
+    totals = seg.groupBy(*by).agg(F.avg(d).alias("avg_distance"))
+    return with_quantiles(totals, seg, d, by, [0.5]).select(
+        *by, "avg_distance", F.col("_q")[0].alias("median_distance"))
 
 
 def period_mode_counts(seg: DataFrame, by=BY_SUBJECT, more_than: int = 5) -> DataFrame:
@@ -110,12 +151,14 @@ def activity_density(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
 def pandemic_comparison(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """Per period: trips, distinct active days, mean and exact median distance."""
     d = F.col("distance_meters")
-    return seg.groupBy(*by, "period").agg(
+    by = [*by, "period"]
+    totals = seg.groupBy(*by).agg(
         F.count("*").alias("n_trips"),
         F.count_distinct("start_date").alias("n_days"),
         F.avg(d).alias("avg_distance"),
-        F.median(d).alias("median_distance"),
     )
+    return with_quantiles(totals, seg, d, by, [0.5]).select(
+        *by, "n_trips", "n_days", "avg_distance", F.col("_q")[0].alias("median_distance"))
 
 
 def approx_distinct_places(vis: DataFrame, by=BY_SUBJECT, rsd: float = 0.01) -> DataFrame:

@@ -57,28 +57,17 @@ def visit_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mobility_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three summaries that open the profile, one row per subject and measure.
 
-    Trip minutes and trip meters come from one aggregation over the trips, unfolded
-    into two rows by an explode, so the trip table is scanned once.
+    The measures become rows of one narrow table first, so each stored table is scanned
+    once and all measures are summed up together.
     """
     def measure(name: str, value: str) -> Column:
-        return F.struct(F.lit(name).alias("measure"), *stats.summary_columns(value))
-
-    seg_rows = segment_frame(spark, tables_dir).groupBy(*BY).agg(
-        F.array(measure("trip_minutes", "duration_minutes"),
-                measure("trip_meters", "distance_meters")).alias("_s"))
-    trips = seg_rows.select(*BY, F.explode("_s").alias("_m"))
-    visits = visit_frame(spark, tables_dir).groupBy(*BY).agg(
-        measure("visit_minutes", "duration_minutes").alias("_m"))
-
-    def unfold(df: DataFrame) -> DataFrame:
-        s = F.col("_m")
-        return df.select(
-            *BY, s["measure"].alias("measure"), s["n_values"].alias("n_values"),
-            s["min"].alias("min"), s["_q"][0].alias("q1"), s["_q"][1].alias("median"),
-            s["mean"].alias("mean"), s["_q"][2].alias("q3"), s["max"].alias("max"),
-            s["n_null"].alias("n_null"))
-
-    return unfold(trips).unionByName(unfold(visits))
+        return F.struct(F.lit(name).alias("measure"), F.col(value).cast("double").alias("value"))
+
+    trips = segment_frame(spark, tables_dir).select(*BY, F.inline(F.array(
+        measure("trip_minutes", "duration_minutes"), measure("trip_meters", "distance_meters"))))
+    visits = visit_frame(spark, tables_dir).select(
+        *BY, F.inline(F.array(measure("visit_minutes", "duration_minutes"))))
+    return stats.six_number_summary(trips.unionByName(visits), "value", [*BY, "measure"])
 
 
 def travel_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
