@@ -22,8 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    groups = near_duplicates.similar_groups(docs)
+    """Keeps the document with the smallest id of every group of near copies: texts that
+    share 80 per cent of their runs of five words."""
+    groups = near_duplicates.similar_groups(docs, size=5, similar=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge"),
                      "doc_id", "left_semi")
 

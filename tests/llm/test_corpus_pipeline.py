@@ -26,3 +26,16 @@ def test_stages(spark, scratch):
     redacted = docs.where("doc_id = 6").first()
     assert redacted.text == "please write to [EMAIL] today" and redacted.n_chars == len(redacted.text)
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()) == [1, 6]
+
+
+def documents(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+
+def test_near_copies_are_told_by_runs_of_five_words(spark, scratch):
+    words = [f"w{k}" for k in range(50)]
+    edited = [*words[:25], "other", *words[26:]]  # 41 of 51 runs of five are shared, 45 of 51 runs of three
+    further = [*words[:15], "other", *words[16:30], "more", *words[31:]]
+    docs = documents(spark, [(k, " ".join(text), "en") for k, text in enumerate([words, edited, further])])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
