@@ -51,6 +51,18 @@ def test_checksums_context_and_redaction(spark):
         4: f"commit {key}", 5: "nothing", 6: None}
 
 
+def test_account_number_ends_before_the_next_word(spark):
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32",
+               "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    behind = ["", " Thanks", " BIC", " 500", " A", ", then", " DE89370400440532013000"]
+    docs = spark.createDataFrame([(f"{n}{b}", f"[IBAN]{b.replace(numbers[0], '[IBAN]')}")
+                                  for n in numbers for b in behind], "text string, expected string")
+    # Phone and card patterns may match inside the numbers; only accounts are looked at here.
+    found = find_personal_data(docs, "expected").select("doc_id", redacted(
+        F.col("text"), F.filter("spans", lambda s: s["kind"] == "iban")).alias("t"))
+    assert [tuple(r) for r in found.collect() if r.doc_id != r.t] == []
+
+
 def test_plan_has_no_python(spark):
     plan = find_personal_data(spark.createDataFrame([], "doc_id long, text string").limit(0))
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()

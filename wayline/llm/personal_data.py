@@ -8,7 +8,8 @@ need a telling word nearby.
 
 Spans are positions in characters (code points), end exclusive.  Candidates of a kind are
 found from left to right without overlap; a rejected one isn't tried again with other
-bounds.  Spans of different kinds may overlap.  A null text has no spans.
+bounds.  Spans of different kinds may overlap.  A null text has no spans.  The country
+tells where a bank account number ends, whatever words or numbers follow it.
 
 All steps are built-in column expressions.  Patterns use possessive quantifiers and only
 start where a run of their first characters starts, so their time stays in proportion to
@@ -27,6 +28,16 @@ from wayline.llm.texts import read_documents
 
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 CONTEXT_CHARS = 40
+# Length of an international bank account number by country.
+ACCOUNT_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+ACCOUNT = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                   for length, countries in ACCOUNT_COUNTRIES.items())
 
 
 def digits_of(text: Column) -> Column:
@@ -83,7 +94,7 @@ KINDS = (
          passes_luhn, 0.7, "card|credit|debit|visa|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]",
          lambda m: F.length(digits_of(m)).between(9, 15), 0.7, "phone|call|mobile|tel|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", "[A-Z]{2}[0-9]{2}",
+    Kind("iban", rf"\b(?:{ACCOUNT})\b", "[A-Z]{2}[0-9]{2}",
          passes_mod97, 0.8, "account|bank|iban|transfer"),
     Kind("key", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,64}+(?![A-Za-z0-9])", "[A-Fa-f0-9]{32}",
          lambda m: F.lit(True), 0.2, "token|secret|key|password"),
