@@ -15,10 +15,13 @@ from wayline.llm.texts import read_documents
 from wayline.operators.ids import written_copy
 from wayline.sources.tables import read_table
 
+# Languages of the corpus, as in the column ``lang``; None takes all that occur there.
+LANGUAGES: frozenset[str] | None = None
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without text in any language."""
-    return language.keep_identified(docs, language.fit_language_model(docs))
+    """Keeps documents whose text is in one of ``LANGUAGES``."""
+    return language.keep_identified(docs, language.fit_language_model(docs), languages=LANGUAGES)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

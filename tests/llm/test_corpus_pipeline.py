@@ -1,5 +1,7 @@
 """The corpus pipeline on small rows: every stage works on what the one before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from wayline.operators.ids import written_copy
 
@@ -39,3 +41,20 @@ def test_near_copies_are_told_by_runs_of_five_words(spark, scratch):
     docs = documents(spark, [(k, " ".join(text), "en") for k, text in enumerate([words, edited, further])])
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_unlabelled_texts_pass_the_language_stage(spark, scratch):
+    docs = documents(spark, [(1, "some text", None), (2, "12 --", None), (3, None, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_language_stage_keeps_the_wanted_languages(spark, scratch, monkeypatch):
+    docs = documents(spark, [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"),
+                             (3, "die Katze", None), (4, "the dog and the cat", None)])
+    monkeypatch.setattr(corpus_pipeline, "LANGUAGES", frozenset({"en"}))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+    monkeypatch.setattr(corpus_pipeline, "LANGUAGES", frozenset({"en", "xx"}))
+    with pytest.raises(ValueError, match="xx"):
+        corpus_pipeline.keep_known_languages(spark, docs, scratch)

@@ -13,7 +13,7 @@ A text that is null or has no letter gets the language ``und`` (undetermined) an
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,11 +121,24 @@ def identify_languages(
     return map_rows(rows, score, f"doc_id {type_of(rows, 'doc_id')}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents whose text is in some language, with all their columns."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                    languages: Collection[str] | None = None) -> DataFrame:
+    """The documents whose predicted language is one of ``languages`` (all that the model
+    knows, if not given), with all their columns.
+
+    A model without languages can't tell texts apart: every text with a letter stays.
+    """
+    if unknown := set(languages or ()) - set(model.languages):
+        raise ValueError(f"no labelled documents to learn these languages from: {sorted(unknown)}")
+    wanted = frozenset(model.languages if languages is None else languages) - {UNDETERMINED}
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return keep_rows(docs, text_col, lambda texts: (
-        predict_language(text, shared.value)[0] != UNDETERMINED for text in texts))
+
+    def keep(texts):
+        model = shared.value
+        for text in texts:
+            yield predict_language(text, model)[0] in wanted if model.languages else has_letter(text)
+
+    return keep_rows(docs, text_col, keep)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
