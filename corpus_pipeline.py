@@ -26,10 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies: texts that
-    share 80 per cent of their runs of five words."""
-    groups = near_duplicates.similar_groups(docs, size=5, similar=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge"),
-                     "doc_id", "left_semi")
+    share 80 per cent of their runs of five words.
+
+    Ids may repeat or be missing, so id and text together tell documents apart.  Of rows
+    with equal id and text one stays; a document without id gives way to one with an id.
+    """
+    keyed = docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = near_duplicates.similar_groups(keyed, "_key", size=5, similar=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.dropDuplicates(["_key"]).join(
+        first.distinct().hint("merge"), "_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -43,6 +43,17 @@ def test_near_copies_are_told_by_runs_of_five_words(spark, scratch):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_repeated_and_missing_ids(spark, scratch):
+    one, two, three, four, five = (" ".join(f"{name}{k}" for k in range(20)) for name in "abcde")
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, three), (None, three), (None, four), (8, four),
+            (9, two + " end"), (5, five), (5, "quite another text"), (6, five)]
+    docs = documents(spark, [(*row, "en") for row in rows])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, one), (None, three), (8, four), (9, two + " end"), (5, five), (5, "quite another text")], key=str)
+
+
 def test_unlabelled_texts_pass_the_language_stage(spark, scratch):
     docs = documents(spark, [(1, "some text", None), (2, "12 --", None), (3, None, None)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
