@@ -22,6 +22,16 @@ CAPTURES = [
 ]
 
 
+def test_patterns_of_any_depth(spark):
+    entries = spark.createDataFrame(
+        [("ads", "a.com/x/y/z", "add", day(1)), ("spam", "a.com/x/y/z/4/5/", "add", day(1))],
+        "list string, pattern string, action string, listed_at timestamp")
+    expected = {"http://a.com/x/y/z": ["ads"], "http://a.com/x/y/z/4/5/6?q": ["ads", "spam"],
+                "http://a.com/x/y": [], "http://a.com/x/y/zz/4/5": []}
+    captures = spark.createDataFrame([(url, day(2)) for url in expected], "url string, fetched_at timestamp")
+    assert {r.url: r.blocked_by for r in filter_captures(captures, entries).collect()} == expected
+
+
 def test_lists_count_as_they_were(spark):
     entries = spark.createDataFrame(ENTRIES, "list string, pattern string, action string, listed_at timestamp")
     rows = [(k, url, time, "x") for k, (url, time, _) in enumerate(CAPTURES)]

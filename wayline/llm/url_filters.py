@@ -20,23 +20,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PATH_LEVELS = 2
-
 
 def normal_pattern(pattern: Column) -> Column:
     """Lower case, without scheme, leading wildcard and closing slash."""
     return F.regexp_replace(F.lower(F.trim(pattern)), r"^[a-z]+://|^\*\.|/+$", "")
 
 
-def url_keys(url: Column) -> Column:
-    """The patterns that cover a URL: its domains, and its host with leading folders."""
+def url_keys(url: Column, levels: int) -> Column:
+    """The patterns that cover a URL: its domains, and its host with up to ``levels``
+    leading folders."""
     host = F.lower(F.try_parse_url(url, F.lit("HOST")))
     labels = F.split(host, r"\.")
     folders = F.filter(F.split(F.lower(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit(""))), "/"),
                        lambda part: part != "")
     domains = F.transform(labels, lambda _, at: F.array_join(
         F.slice(labels, at + 1, F.size(labels)), "."))
-    paths = F.transform(F.slice(folders, 1, PATH_LEVELS), lambda _, at: F.concat(
+    paths = F.transform(F.slice(folders, 1, levels), lambda _, at: F.concat(
         host, F.lit("/"), F.array_join(F.slice(folders, F.lit(1), at + 1), "/")))
     return F.concat(domains, paths)
 
@@ -63,9 +62,12 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url
     ``entries`` has the columns ``list, pattern, action`` (``add`` or ``remove``) and
     ``listed_at``.  The captures may not have columns of the added names.
     """
+    # No URL needs keys with more folders than the deepest pattern has.
+    slashes = F.regexp_replace(normal_pattern(F.col("pattern")), "[^/]", "")
+    levels = entries.agg(F.max(F.length(slashes))).first()[0] or 0
     seen = captures.select(F.col(url_col).alias("_url"), F.col(time_col).alias("_time")).distinct()
     keyed = seen.where("_url is not null and _time is not null").select(
-        "_url", "_time", F.explode(url_keys(F.col("_url"))).alias("pattern"))
+        "_url", "_time", F.explode(url_keys(F.col("_url"), levels)).alias("pattern"))
     active = F.filter("intervals", lambda i: (i["starts"] <= F.col("_time")) & (
         i["ends"].isNull() | (F.col("_time") < i["ends"])))
     found = (
