@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from wayline.llm import passages
-from wayline.llm.passages import remove_repeated_passages
+from wayline.llm.passages import remove_repeated_passages, runs
 from wayline.llm.suffixes import repeated_starts, suffix_array
 
 
@@ -42,6 +42,17 @@ def plain_removal(rows, length=200):
     return sorted(out)
 
 
+def test_mark_does_not_depend_on_the_place_in_a_text():
+    draw = random.Random(4)
+    passage, places = bytes(draw.choices(b"abcdefgh", k=50)) * 4, set()
+    for before in [10, (1 << 19) - 100, (1 << 20) - 100, (1 << 20) + 7]:
+        text = bytes(draw.choices(b"klmnopqrst", k=before)) + passage + bytes(draw.choices(b"uvwxyz", k=300))
+        _, last, place, mark, _ = runs(np.frombuffer(text, np.uint8))
+        run = np.searchsorted(last, before)
+        places.add((int(place[run]) - before, int(mark[run])))
+    assert len(places) == 1
+
+
 @pytest.mark.parametrize("runs_together", [1000, 5])
 def test_documents_of_shared_paragraphs(spark, monkeypatch, runs_together):
     monkeypatch.setattr(passages, "RUNS_TOGETHER", runs_together)

@@ -40,6 +40,7 @@ from wayline.operators.ids import written_copy
 LENGTH = 200
 MARK = 32
 POSITION = np.uint64((1 << 20) - 1)
+SLICE = 1 << 19  # starts looked at together, so that positions fit into POSITION
 RUNS_TOGETHER = 1000  # runs with one mark that may go to one task at full width
 SORTED_TOGETHER = 600_000  # bytes whose suffixes are sorted at a time
 
@@ -60,8 +61,18 @@ class Hashes:
 def runs(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """First and last start of every run, the place of its mark, mark and hash.
 
-    The smallest hash wins, the last one of equals; its position rides in the low bits.
+    Runs end at the edges of slices, which only makes them unequal to uncut ones.
     """
+    parts = []
+    for at in range(0, max(1, len(data) - length + 1), SLICE):
+        first, last, place, mark, whole = runs_of_slice(data[at:at + SLICE + length - 1], length)
+        parts.append((first + at, last + at, place + at, mark, whole))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def runs_of_slice(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The smallest hash marks a string, the last one of equals; its position rides in the
+    low bits."""
     n = len(data) - length + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.int64),) * 2
