@@ -37,6 +37,9 @@ def test_shared_chunks_and_odd_rows(spark):
         assert bytes(row.ids) == ids
         assert row.decoded == tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
     assert len(found) == len(texts)
+    one_pass = encode_documents(docs, vocabulary_path(), with_decoded=True).collect()
+    assert sorted(map(tuple, one_pass)) == sorted(map(tuple, found))
+    assert encode_documents(docs.limit(0), vocabulary_path(), with_decoded=True).collect() == []
 
 
 def test_tokenizers_that_keep_blanks_are_refused():

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import os
 from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from hashlib import blake2b
 
 import numpy as np
@@ -120,7 +122,7 @@ class WordTokens(dict):
             reach *= 4
 
 
-# One table of word tokens per Python worker and vocabulary: workers serve many tasks.
+# One tokenizer per Python worker and vocabulary: workers serve many tasks.
 _word_tokens: dict[str, WordTokens] = {}
 
 
@@ -131,6 +133,16 @@ def word_tokens(path: str) -> WordTokens:
     return _word_tokens[path]
 
 
+@contextmanager
+def task_words(path: str) -> Iterator[WordTokens]:
+    """Word tokens for one task.  They are forgotten when it ends, since idle workers stay."""
+    words = word_tokens(path)
+    try:
+        yield words
+    finally:
+        words.clear()
+
+
 def encode_text(text: str | None, words: WordTokens, shared: dict[bytes, bytes]) -> bytes:
     """Token ids of a whole text as little-endian unsigned 32-bit integers."""
     data = (text or "").encode()
@@ -182,40 +194,54 @@ def shared_chunks(rows: DataFrame, path: str, max_chunks: int) -> dict[bytes, by
                     yield key, data[a:b]
 
     def encode(source):
-        words = word_tokens(path)
-        yield from ((key, words.encode(body)) for key, body in source)
+        with task_words(path) as words:
+            yield from ((key, words.encode(body)) for key, body in source)
 
     once = map_rows(rows, texts, "key binary, body binary").groupBy("key").agg(F.min("body").alias("body"))
     return {bytes(r["key"]): bytes(r["ids"])
             for r in map_rows(once, encode, "key binary, ids binary").collect()}
 
 
+def decoder(tokenizer: Tokenizer) -> Callable[[bytes], str]:
+    """Turns token ids, as little-endian bytes, into the text that the tokenizer gives back."""
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    pieces = np.array([tokenizer.id_to_token(k) or "" for k in range(size)], object)
+
+    def decode(ids: bytes) -> str:
+        tokens = np.frombuffer(ids, "<u4")
+        # Without a decoder of its own, a vocabulary's pieces are joined by blanks.
+        return (" ".join(pieces[tokens].tolist()) if tokenizer.decoder is None
+                else tokenizer.decode(tokens.tolist(), skip_special_tokens=False))
+
+    return decode
+
+
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                     max_chunks: int = 8192) -> DataFrame:
+                     max_chunks: int = 8192, with_decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: the tokens of every whole text, as little-endian unsigned 32-bit
-    integers.  ``path`` names a tokenizer file that every executor can read."""
+    integers.  ``path`` names a tokenizer file that every executor can read.
+
+    ``with_decoded`` adds ``decoded``, the text that the tokens give back, in the same pass.
+    """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     shared = rows.sparkSession.sparkContext.broadcast(shared_chunks(rows, path, max_chunks))
 
     def encode(source):
-        words = word_tokens(path)
-        for doc_id, text in source:
-            yield doc_id, encode_text(text, words, shared.value)
+        with task_words(path) as words:
+            decode = decoder(words.tokenizer) if with_decoded else None
+            for doc_id, text in source:
+                ids = encode_text(text, words, shared.value)
+                yield (doc_id, ids, decode(ids)) if decode else (doc_id, ids)
 
-    return map_rows(rows, encode, f"doc_id {type_of(rows, 'doc_id')}, ids binary")
+    return map_rows(rows, encode, f"doc_id {type_of(rows, 'doc_id')}, ids binary"
+                                  f"{', decoded string' if with_decoded else ''}", batch_rows=200)
 
 
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     """Adds ``decoded``, the text that the tokenizer gives back for ``ids``."""
     def decode(source):
-        tokenizer = word_tokens(path).tokenizer
-        size = tokenizer.get_vocab_size(with_added_tokens=True)
-        pieces = np.array([tokenizer.id_to_token(k) or "" for k in range(size)], object)
-        for doc_id, ids in source:
-            tokens = np.frombuffer(ids, "<u4")
-            # Without a decoder of its own, a vocabulary's pieces are joined by blanks.
-            yield doc_id, ids, (" ".join(pieces[tokens].tolist()) if tokenizer.decoder is None
-                                else tokenizer.decode(tokens.tolist(), skip_special_tokens=False))
+        text_of = decoder(word_tokens(path).tokenizer)
+        yield from ((doc_id, ids, text_of(ids)) for doc_id, ids in source)
 
     return map_rows(encoded.select("doc_id", "ids"), decode,
                     f"doc_id {type_of(encoded, 'doc_id')}, ids binary, decoded string", batch_rows=200)
@@ -228,7 +254,7 @@ def vocabulary_path() -> str:
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
     """Every document's tokens with their number and digests of the ids and of the text
     that they decode to."""
-    encoded = decode_documents(encode_documents(docs, path), path)
+    encoded = encode_documents(docs, path, with_decoded=True)
     return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
