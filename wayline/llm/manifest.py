@@ -32,6 +32,7 @@ from wayline.operators.ids import block_offsets, written_copy
 
 FANOUT = 3
 LEVELS = 6  # levels hashed inside a block: 729 leaves
+CHUNK = 5000
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 PATH = "array<struct<before: string, after: string>>"
 
@@ -78,8 +79,11 @@ def blocks_of(leaves: DataFrame, order: list[str], payload: list[str]) -> DataFr
     """
     numbered = block_offsets(leaves.withColumn("n", F.lit(1)), list(dict.fromkeys(["tree", *order, *payload])))
     trees = numbered.groupBy("tree").agg(F.min("block_offset").alias("first"), F.count("*").alias("size"))
+    # Leaves meet their tree in chunks of consecutive ones, so a large source is spread.
+    chunked = trees.withColumn("chunk", F.explode(F.sequence(
+        F.floor(F.col("first") / CHUNK), F.floor((F.col("first") + F.col("size") - 1) / CHUNK))))
     place, size = F.col("block_offset") - F.col("first"), FANOUT ** LEVELS
-    return numbered.join(trees, "tree").select(
+    return numbered.withColumn("chunk", F.floor(F.col("block_offset") / CHUNK)).join(chunked, ["tree", "chunk"]).select(
         "tree", F.floor(place / size).alias("block"), F.ceil(F.col("size") / size).alias("n_blocks"),
         F.struct(place.alias("place"), *payload).alias("leaf"),
     ).groupBy("tree", "block", "n_blocks").agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
