@@ -2,7 +2,9 @@
 
 import random
 import re
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from wayline.llm import near_duplicates
@@ -65,3 +67,40 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.component for r in found} == {
         **{k: 0 for k in range(41)}, **{k: 100 for k in range(100, 120)}}
     assert len(found) == 61
+
+
+def random_sets(draw, n):
+    base = np.arange(40, dtype=np.uint64)
+    for _ in range(n):
+        kept = base[:draw.choice([12, 25, 40])].copy()
+        kept[:draw.randint(0, 3)] += np.uint64(1000 * draw.randint(1, 3))
+        yield np.unique(kept)
+
+
+@pytest.mark.parametrize("two_sides", [False, True])
+def test_links_in_a_task_connect_all_similar_sets(two_sides):
+    draw = random.Random(9)
+    for _ in range(60):
+        sets = list(random_sets(draw, draw.randint(2, 40)))
+        sides = np.array([draw.randint(0, 1) if two_sides else 0 for _ in sets])
+        groups = near_duplicates.Groups(len(sets))
+        for a, b in near_duplicates.block_links(sets, sides, 90):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            assert 100 * shared >= 90 * (len(sets[a]) + len(sets[b]) - shared)
+            groups.join(a, b)
+        for a, b in combinations(range(len(sets)), 2):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            if len(set(sides.tolist())) == 1 or sides[a] != sides[b]:
+                if 100 * shared >= 90 * (len(sets[a]) + len(sets[b]) - shared):
+                    assert groups.root(a) == groups.root(b)
+
+
+def test_few_sets_of_a_large_group_are_searched_for(monkeypatch):
+    draw, searched = np.random.default_rng(4), []
+    search = near_duplicates.t_occurrence
+    monkeypatch.setattr(near_duplicates, "t_occurrence", lambda *args: searched.append(1) or search(*args))
+    base = np.arange(1000)
+    sets = [np.unique(np.where(draw.random(1000) < 0.02, draw.integers(1 << 40, size=1000), base)).astype(np.uint64)
+            for _ in range(2000)]
+    assert len(near_duplicates.block_links(sets, np.zeros(2000, int), 90)) > 1900
+    assert len(searched) < 50

@@ -11,10 +11,11 @@ least 0.9.  The join finds, for every set, the sets that share at least T shingl
 2. The rarest of a remaining set's exchanged shingles connect it to possible partners.
    Connected sets form a block; a block with many shingles is cut into slices, and every
    pair of slices becomes a task of bounded size.
-3. Inside a task, DivideSkip answers the T-occurrence query of every set against an
-   inverted index: it merges the short lists, keeps candidates that can still reach T, and
-   looks these up in the long lists by binary search.  Sets already known to be connected
-   aren't compared again, so large groups of copies don't cost all their pairs.
+3. Inside a task, sets are first linked to representatives, which settles large groups of
+   copies in time proportional to their members.  For the sets outside the largest group
+   found, DivideSkip answers a T-occurrence query against an inverted index: it merges the
+   short lists, keeps candidates that can still reach T, and looks these up in the long
+   lists by binary search.  Sets already known to be connected aren't compared again.
 
 No step drops a possible link: the counts in 1 and 2 are bounds that every linked pair
 meets.  Documents without words have an empty set and link with nothing.  Shorter texts
@@ -106,6 +107,12 @@ class Groups:
             k = self.parent[k]
         return int(k)
 
+    def join(self, a: int, b: int) -> bool:
+        """Whether the two were in different groups until now."""
+        low, high = sorted((self.root(a), self.root(b)))
+        self.parent[high] = low
+        return low != high
+
 
 def t_occurrence(query: np.ndarray, index: tuple, need: int, open_sets) -> tuple[np.ndarray, np.ndarray]:
     """DivideSkip: the indexed sets that share at least ``need`` members with ``query``, and
@@ -136,23 +143,58 @@ def t_occurrence(query: np.ndarray, index: tuple, need: int, open_sets) -> tuple
     return found[enough], counts[enough]
 
 
+def link_to_representatives(numbers: np.ndarray, sizes: np.ndarray, similar: int,
+                            groups: Groups) -> list[tuple[int, int]]:
+    """Links of sets to sets that they are similar to.
+
+    One pass over the members of all sets left finds those similar to a representative;
+    other sets of its group follow as representatives, then a set of another group.  It ends
+    when passes find few, so they cost a bounded multiple of the members, however large a
+    group of copies is.  ``numbers`` holds the members of all sets, one after another.
+    """
+    ends = np.cumsum(sizes)
+    owners, all_numbers, seen = np.repeat(np.arange(len(sizes)), sizes), numbers, int(numbers.max()) + 1
+    left, links, group = np.arange(len(sizes)), [], []
+    while len(left):
+        fresh = not group
+        first = int(left[0]) if fresh else group.pop()
+        mine = np.zeros(seen, bool)
+        mine[all_numbers[ends[first] - sizes[first]:ends[first]]] = True
+        shared = np.bincount(owners[mine[numbers]], minlength=len(sizes))[left]
+        near = 100 * shared >= similar * (sizes[first] + sizes[left] - shared)
+        found, few = left[near].tolist(), near.sum() * 16 < len(left)
+        links.extend((first, k) for k in found if groups.join(first, k))
+        if few and fresh:
+            break
+        group = [] if few else group + found[1:]
+        left = left[~near]
+        still = np.isin(owners, left)
+        numbers, owners = numbers[still], owners[still]
+    return links
+
+
 def block_links(sets: list[np.ndarray], sides: np.ndarray, similar: int) -> list[tuple[int, int]]:
-    """Links that connect every group of similar sets in a task, one fewer than its sets.
+    """Links that connect every group of similar sets in a task, at most one fewer than its sets.
 
-    With two sides, sets of one side are only compared with those of the other.
+    With two sides, the search covers links between the sides.  Sets of the largest group
+    found so far needn't be searched for: a link to another group has an end in that one.
     """
     sizes, n_sets = np.array([len(s) for s in sets]), len(sets)
     owners = np.repeat(np.arange(n_sets), sizes)
     members, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    groups, two = Groups(n_sets), len(set(sides.tolist())) > 1
+    links = link_to_representatives(numbers, sizes, similar, groups)
+    roots = np.array([groups.root(k) for k in range(n_sets)])
+    queries = np.flatnonzero(roots != np.bincount(roots).argmax())
+    if not len(queries):
+        return links
     entries = np.sort(numbers * n_sets + owners)
     starts = np.searchsorted(entries, np.arange(len(members) + 1) * n_sets)
-    groups, links, two = Groups(n_sets), [], len(set(sides.tolist())) > 1
-    for k, query in enumerate(sets):
-        if two and sides[k]:
-            continue
+    for k in queries.tolist():
+        query = sets[k]
 
         def open_sets(found, k=k):
-            fit = (found != k) & (sides[found] != 0 if two else found > k)
+            fit = sides[found] != sides[k] if two else found != k
             fit &= (sizes[found] * 100 >= similar * sizes[k]) & (sizes[k] * 100 >= similar * sizes[found])
             mine = groups.root(k)
             return fit & np.array([f and groups.root(j) != mine for f, j in zip(fit, found, strict=True)], bool)
@@ -160,9 +202,7 @@ def block_links(sets: list[np.ndarray], sides: np.ndarray, similar: int) -> list
         need = int(sizes[k] - misses(sizes[k], similar))
         found, shared = t_occurrence(query, (members, starts, entries, n_sets), need, open_sets)
         for other in found[100 * shared >= similar * (sizes[k] + sizes[found] - shared)]:
-            a, b = groups.root(k), groups.root(other)
-            if a != b:
-                groups.parent[max(a, b)] = min(a, b)
+            if groups.join(k, other):
                 links.append((k, int(other)))
     return links
 
