@@ -1,4 +1,4 @@
-"""Near-duplicate groups against a comparison of all pairs, and graph components."""
+"""Near-duplicate groups against a comparison of all pairs."""
 
 import random
 import re
@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from wayline.llm import near_duplicates
-from wayline.llm.components import connected_components
 from wayline.llm.near_duplicates import similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,14 +60,6 @@ def test_repeated_rows_and_empty_table(spark):
     assert similar_groups(docs.limit(0)).collect() == []
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (3, 2)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.node: r.component for r in found} == {
-        **{k: 0 for k in range(41)}, **{k: 100 for k in range(100, 120)}}
-    assert len(found) == 61
-
-
 def random_sets(draw, n):
     base = np.arange(40, dtype=np.uint64)
     for _ in range(n):

@@ -31,8 +31,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayline.llm.components import connected_components
 from wayline.llm.texts import map_rows, read_documents, type_of
+from wayline.operators.components import connected_components
 from wayline.operators.ids import written_copy
 
 SHINGLE_WORDS = 3
