@@ -30,9 +30,10 @@ def staged_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_latest_documents(read_members(spark, tables_dir))
 
 
-def staged_visit_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """placeVisit elements of the staged documents that parse as ok."""
-    schema = timeline_schema(segments=False, visits=True)
+def staged_entries(spark: SparkSession, tables_dir: str, segments: bool = False) -> DataFrame:
+    """Elements of the staged documents that parse as ok.  The content of their segments is
+    only read if ``segments`` is set."""
+    schema = timeline_schema(segments=segments, visits=True)
     parsed = parse_documents(semantic_members(spark, tables_dir), schema=schema)
     entries = explode_entries(parsed, ["member_id", "subject_id", "base_name"])
     current = staged_keys(spark, tables_dir).select("member_id")
@@ -41,7 +42,7 @@ def staged_visit_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loadable_visits(spark: SparkSession, tables_dir: str,
                     name_length: int = ops.NAME_LENGTH) -> DataFrame:
-    return ops.loadable_visits(staged_visit_entries(spark, tables_dir), name_length)
+    return ops.loadable_visits(staged_entries(spark, tables_dir), name_length)
 
 
 def schedule_visits_frame(spark: SparkSession, tables_dir: str,

@@ -40,6 +40,7 @@ PLACE_VISIT = T.StructType([
         T.StructField("name", T.VariantType()),
         T.StructField("placeId", T.StringType()),
         T.StructField("address", T.StringType()),
+        T.StructField("semanticType", T.StringType()),
         T.StructField("latitudeE7", T.StringType()),
         T.StructField("longitudeE7", T.StringType()),
     ])),
