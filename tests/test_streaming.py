@@ -6,6 +6,7 @@ import os
 
 from tests.compare import assert_same_rows
 from wayline.plans import ingest, profile
+from wayline.sources.tables import branch_tables, read_segments
 from wayline.streaming import daily_counts, ingest_stream
 
 
@@ -43,11 +44,11 @@ def test_ingest_stream_matches_batch_and_ids_grow(spark, data_root, scratch):
     files = _split_copy(spark, f"{tables}/export_members.parquet", staging, 3, "landed_at")
     live, out, ckpt = f"{scratch}/live", f"{scratch}/out", f"{scratch}/ckpt"
     seg_table = f"{tables}/activity_segments.parquet"
-    vis_table = f"{tables}/place_visits.parquet"
+    stored = branch_tables(spark, tables, f"{scratch}/tables")
     _feed(staging, files[:1], live)
-    ingest_stream.start_ingest(spark, live, seg_table, vis_table, out, ckpt).awaitTermination()
+    ingest_stream.start_ingest(spark, live, stored, out, ckpt).awaitTermination()
     _feed(staging, files[1:], live)
-    ingest_stream.start_ingest(spark, live, seg_table, vis_table, out, ckpt).awaitTermination()
+    ingest_stream.start_ingest(spark, live, stored, out, ckpt).awaitTermination()
     got = ingest_stream.ingest_outcomes(spark, out)
     want = ingest.ingest_takeout_exports(spark, tables)
     assert_same_rows(got.columns, got.collect(), want.columns, want.collect(), "outcomes")
@@ -61,3 +62,10 @@ def test_ingest_stream_matches_batch_and_ids_grow(spark, data_root, scratch):
     cols = [c for c in batch_rows.columns if c != "id"]
     assert_same_rows(cols, seg_new.select(cols).collect(), cols,
                      batch_rows.select(cols).collect(), "new segment rows")
+
+    # The stored tables hold the new rows, and a batch that is repeated adds nothing.
+    total = read_segments(spark, stored).count()
+    assert total == spark.read.parquet(seg_table).count() + seg_new.count()
+    members = spark.read.parquet(live)
+    ingest_stream.ingest_batch(members, 0, (0, 0), stored, out)
+    assert read_segments(spark, stored).count() == total

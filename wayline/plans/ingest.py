@@ -8,17 +8,13 @@ largest id, in (archive_path, member_path, entry_pos) order (see ``wayline.opera
 ``run_ingest`` performs the whole batch ingest with side effects: it appends the
 new rows to both tables, writes the corrupt and key-less members to a quarantine
 table and the keys of the current document copies (subject, base name, member id
-and path, number of copies) to the staged set.  Every output is first
-written under a ``_pending-<token>`` folder inside its target (invisible to
-readers, since Spark skips names starting with ``_``); only when all writes have
-succeeded are the part files of both tables renamed into place, and a failing rename
-undoes the others.  A failed run therefore leaves both tables unchanged.
+and path, number of copies) to the staged set.  The new rows of both tables become visible
+together, as one version of the tables (see ``wayline.sources.tables``), when all outputs are
+written.  A failed run therefore leaves both tables unchanged.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +28,14 @@ from wayline.sources.members import stage_latest_documents
 from wayline.sources.tables import (
     ACTIVITY_SEGMENTS,
     PLACE_VISITS,
-    hadoop_fs,
+    path_exists,
+    publish_version,
     read_members,
     read_segments,
+    read_stored,
     read_visits,
-    rename_all,
-    table_path,
+    stored_folders,
+    write_folder,
 )
 
 THRESHOLD = timeline.DEFAULT_THRESHOLD
@@ -85,9 +83,10 @@ def ingest_report(parsed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
 
 
-def ingest_takeout_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_takeout_exports(spark: SparkSession, tables_dir: str,
+                           threshold: float = THRESHOLD) -> DataFrame:
     """Outcome of ingesting every semantic member: status and rows added per table."""
-    return ingest_report(parsed_members(spark, tables_dir))
+    return ingest_report(parsed_members(spark, tables_dir), threshold)
 
 
 def new_segment_rows(spark: SparkSession, tables_dir: str,
@@ -126,47 +125,10 @@ def upsert_visit_rows(spark: SparkSession, tables_dir: str,
                                     save_rows=True)
 
 
-def confidence_filter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def confidence_filter_report(spark: SparkSession, tables_dir: str,
+                             threshold: float = THRESHOLD) -> DataFrame:
     """Per subject, trip and visit elements seen and kept by the confidence rules."""
-    return timeline.confidence_filter_report(_entries(parsed_members(spark, tables_dir)))
-
-
-def _pending(path: str, token: str) -> str:
-    return f"{path.rstrip('/')}/_pending-{token}"
-
-
-def _part_moves(spark: SparkSession, folder: str, target: str, prefix: str,
-                new_prefix: str) -> list[tuple[str, str]]:
-    """Renames that take the files of ``folder`` named ``prefix...`` to ``target``."""
-    fs, path, _ = hadoop_fs(spark, folder)
-    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
-    return [(f"{folder}/{name}", f"{target}/{new_prefix}{name.removeprefix(prefix)}")
-            for name in sorted(names) if name.startswith(prefix)]
-
-
-def publish_pending(spark: SparkSession, tables_dir: str, paths: list[str], token: str) -> None:
-    """Move the pending rows of all tables into place, or none of them.
-
-    A failing rename undoes those before it.  While files move, a journal file lies in
-    ``tables_dir``; if the process dies, the next ingest finds it and undoes the moves.
-    """
-    fs, journal, _ = hadoop_fs(spark, f"{tables_dir.rstrip('/')}/_ingest-{token}")
-    fs.create(journal).close()
-    rename_all(spark, [move for path in paths for move in _part_moves(
-        spark, _pending(path, token), path.rstrip("/"), "part-", f"{token}-part-")])
-    fs.delete(journal, False)
-
-
-def undo_interrupted(spark: SparkSession, tables_dir: str, paths: list[str]) -> None:
-    """Take back what ingests published that died half-way.  Only one ingest may run on
-    the same tables at a time."""
-    fs, folder, jvm = hadoop_fs(spark, tables_dir.rstrip("/"))
-    for name in [f.getPath().getName() for f in fs.listStatus(folder)]:
-        if name.startswith("_ingest-"):
-            token = name.removeprefix("_ingest-")
-            rename_all(spark, [move for path in paths for move in _part_moves(
-                spark, path.rstrip("/"), _pending(path, token), f"{token}-part-", "part-")])
-            rename_all(spark, [(f"{folder}/{name}", f"{folder}/_undone-{token}")])
+    return timeline.confidence_filter_report(_entries(parsed_members(spark, tables_dir)), threshold)
 
 
 def _added_rows(report: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -187,22 +149,19 @@ def run_ingest(
 ) -> DataFrame:
     """Ingest ``members`` into the trip and visit tables under ``tables_dir``.
 
-    The tables are folders (``<tables_dir>/activity_segments.parquet/`` and
-    ``place_visits.parquet/``).  Returns the per-member report.  Every kept element
+    Missing tables are created.  Returns the per-member report.  Every kept element
     is appended, as a plain re-run of an ingest would; with ``skip_stored`` only
     elements not yet stored from the same member and position are, which makes a
     re-run add nothing.
     """
-    token = uuid.uuid4().hex[:12]
-    tables = [table_path(tables_dir, name) for name in (ACTIVITY_SEGMENTS, PLACE_VISITS)]
-    undo_interrupted(spark, tables_dir, tables)
+    version, folders = stored_folders(spark, tables_dir)
     semantic = members.filter(is_semantic_member("member_path")).withColumn(
         "base_name", base_name("member_path"))
     parsed = parse_documents(semantic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        seg_path, vis_path = tables
         entries = _entries(parsed)
-        stored_seg, stored_vis = spark.read.parquet(seg_path), spark.read.parquet(vis_path)
+        stored_seg, stored_vis = (
+            read_stored(spark, tables_dir, name, create=True) for name in (ACTIVITY_SEGMENTS, PLACE_VISITS))
         seg_new = timeline.candidate_segment_rows(entries, threshold)
         vis_new = timeline.candidate_visit_rows(entries, threshold)
         if skip_stored:
@@ -215,17 +174,17 @@ def run_ingest(
         for rows, column in ((seg_new, "n_segments"), (vis_new, "n_visits")):
             report = _added_rows(report, rows, column)
         report = written_copy(report.select(*REPORT_COLUMNS), "ingest-report")
-        seg_rows.write.parquet(_pending(seg_path, token))
-        vis_rows.write.parquet(_pending(vis_path, token))
+        added = {name: write_folder(rows, tables_dir, name)
+                 for name, rows in ((ACTIVITY_SEGMENTS, seg_rows), (PLACE_VISITS, vis_rows))}
         bad = parsed.filter(F.col("status") != "ok").select(
             "member_id", "subject_id", "archive_path", "member_path", "status", "content")
-        if hadoop_fs(spark, quarantine_path)[0].exists(hadoop_fs(spark, quarantine_path)[1]):
+        if path_exists(spark, quarantine_path):
             bad = bad.join(spark.read.schema(bad.schema).parquet(quarantine_path), "member_id", "left_anti")
         bad.write.mode("append").parquet(quarantine_path)
         # The staged set holds keys into the members table, not document text: a join
         # back to the text would shuffle every document on member_id.
         stage_latest_documents(members).write.mode("overwrite").parquet(staged_path)
-        publish_pending(spark, tables_dir, tables, token)
+        publish_version(spark, tables_dir, version, {name: [*folders[name], added[name]] for name in folders})
         return report
     finally:
         parsed.unpersist()

@@ -8,10 +8,12 @@ from wayline.operators import reports
 from wayline.sources.tables import (
     ACTIVITY_SEGMENTS,
     PLACE_VISITS,
+    publish_version,
     read_segments,
+    read_stored,
     read_visits,
-    replace_table,
-    table_path,
+    stored_folders,
+    write_folder,
 )
 
 
@@ -38,13 +40,11 @@ def dedupe_place_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dedupe_rows(read_visits(spark, tables_dir))
 
 
-def repair_table(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+def repair_table(spark: SparkSession, tables_dir: str, name: str) -> None:
     """Replace a stored table by its deduplicated rows (without n_copies).
 
-    The deduplicated rows are written in full before the old table is swapped out,
-    so readers never see a half-written table.  Returns where the old table was
-    moved to.
+    Readers see the old table until all rows of the new one are written.
     """
-    path = table_path(tables_dir, name)
-    kept = reports.dedupe_rows(spark.read.parquet(path)).drop("n_copies")
-    return replace_table(kept, path)
+    version, folders = stored_folders(spark, tables_dir)
+    kept = reports.dedupe_rows(read_stored(spark, tables_dir, name)).drop("n_copies")
+    publish_version(spark, tables_dir, version, {**folders, name: [write_folder(kept, tables_dir, name)]})

@@ -1,14 +1,18 @@
 """Reading and writing the stored Parquet tables.
 
-A table lives at ``<tables_dir>/<name>.parquet`` (a file or a folder of part files).
-Writers never modify a path in place: appends add part files in one job commit, and
-replacements are written to a fresh sibling folder that is then renamed over the old
-location, so readers see either the old or the new table and a failed job leaves the
-old one untouched.
+A table lives at ``<tables_dir>/<name>.parquet`` (a file or a folder of part files) until a
+job of this library writes to it.  Rows then go to folders of their own, and a small version
+file in ``<tables_dir>/_versions`` lists the folders that make up each table.  Readers follow
+the newest version, so one rename makes all changes to all tables visible, or none: a job
+that fails or dies before it leaves the tables as they were.  Nothing is deleted; folders that
+no version lists any more can be removed by hand.
+
+Only one job may write to the same tables at a time; a second one is refused when it ends.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,15 @@ VISIT_COLUMNS = [
     "start_timestamp", "end_timestamp", "visit_confidence",
     "subject_id", "source_file", "entry_pos",
 ]
+STORED_SCHEMAS = {
+    ACTIVITY_SEGMENTS: "id long, start_timestamp string, end_timestamp string, start_latitude double, "
+                       "start_longitude double, end_latitude double, end_longitude double, "
+                       "distance_meters double, confidence string, travel_mode string, "
+                       "subject_id string, source_file string, entry_pos int",
+    PLACE_VISITS: "id long, place_name string, place_id string, latitude double, longitude double, "
+                  "address string, start_timestamp string, end_timestamp string, "
+                  "visit_confidence double, subject_id string, source_file string, entry_pos int",
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -44,16 +57,11 @@ def read_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, ACTIVITY_SEGMENTS)
+    return read_stored(spark, tables_dir, ACTIVITY_SEGMENTS)
 
 
 def read_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PLACE_VISITS)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table in one job commit."""
-    df.write.mode("append").parquet(path)
+    return read_stored(spark, tables_dir, PLACE_VISITS)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -63,44 +71,60 @@ def hadoop_fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def rename_all(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
-    """Rename files from their first to their second path, all or none: if one can't be
-    renamed, those before it are moved back and an error is raised."""
-    done: list[tuple[str, str]] = []
-    try:
-        for source, target in moves:
-            fs, path, jvm = hadoop_fs(spark, source)
-            if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(target)):
-                raise RuntimeError(f"could not move {source} to {target}")
-            done.append((source, target))
-    except Exception:
-        for source, target in reversed(done):
-            fs, path, jvm = hadoop_fs(spark, target)
-            fs.rename(path, jvm.org.apache.hadoop.fs.Path(source))
-        raise
-
-
-def replace_table(df: DataFrame, path: str) -> str | None:
-    """Replace the table at ``path`` with ``df``.
-
-    The rows are written to a new sibling folder first; only after that job has
-    committed is the old table renamed aside and the new folder renamed into place.
-    Returns the folder the previous table was moved to (kept, never deleted), or None
-    when there was no previous table.
-    """
-    spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staged = f"{path.rstrip('/')}.staged-{token}"
-    df.write.mode("errorifexists").parquet(staged)
-    fs, target, jvm = hadoop_fs(spark, path)
-    staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-    previous = None
-    if fs.exists(target):
-        previous = f"{path.rstrip('/')}.replaced-{token}"
-        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(previous)):
-            raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(staged_path, target):
-        if previous is not None:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(previous), target)
-        raise RuntimeError(f"could not move the new table into {path}")
-    return previous
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
+# --- versions ------------------------------------------------------------------------
+
+def _version_path(tables_dir: str, version: int) -> str:
+    return f"{tables_dir.rstrip('/')}/_versions/{version:09d}.json"
+
+
+def stored_folders(spark: SparkSession, tables_dir: str) -> tuple[int, dict[str, list[str]]]:
+    """The current version, 0 before the first change, and the folders of each table."""
+    fs, folder, jvm = hadoop_fs(spark, f"{tables_dir.rstrip('/')}/_versions")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+    if version:
+        file = fs.open(jvm.org.apache.hadoop.fs.Path(_version_path(tables_dir, version)))
+        try:
+            return version, json.loads(jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+        finally:
+            file.close()
+    plain = {name: table_path(tables_dir, name) for name in STORED_SCHEMAS}
+    return 0, {name: [path] if path_exists(spark, path) else [] for name, path in plain.items()}
+
+
+def read_stored(spark: SparkSession, tables_dir: str, name: str, create: bool = False) -> DataFrame:
+    """The rows of a stored table.  With ``create``, a missing table is an empty one."""
+    folders = stored_folders(spark, tables_dir)[1][name]
+    if not folders and create:
+        return spark.createDataFrame([], STORED_SCHEMAS[name])
+    return spark.read.parquet(*(folders or [table_path(tables_dir, name)]))
+
+
+def write_folder(df: DataFrame, tables_dir: str, name: str) -> str:
+    """Write rows to a new folder that no reader follows yet."""
+    folder = f"{tables_dir.rstrip('/')}/{name}.parts/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def publish_version(spark: SparkSession, tables_dir: str, before: int, folders: dict[str, list[str]]) -> None:
+    """Make ``folders`` the content of the tables, if version ``before`` is still current."""
+    fs, target, jvm = hadoop_fs(spark, _version_path(tables_dir, before + 1))
+    draft = jvm.org.apache.hadoop.fs.Path(f"{target.getParent()}/draft-{uuid.uuid4().hex[:12]}")
+    file = fs.create(draft, False)
+    file.write(bytearray(json.dumps(folders, indent=1).encode()))
+    file.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another job has changed the tables in {tables_dir}")
+
+
+def branch_tables(spark: SparkSession, tables_dir: str, branch_dir: str) -> str:
+    """Tables in a new folder that start with the rows of ``tables_dir``.  Nothing is copied,
+    and changes to the branch don't reach the original."""
+    publish_version(spark, branch_dir, 0, stored_folders(spark, tables_dir)[1])
+    return branch_dir

@@ -5,8 +5,9 @@ files first).  Each micro-batch goes through the same steps as the batch ingest:
 parse the semantic members, report each one's outcome, flatten kept trips and visits
 into new rows and set aside corrupt or key-less documents.  Every output of a batch
 goes to its own ``batch_id=N`` folder and replaces an earlier attempt of the same
-batch, so together with the query checkpoint a restart neither skips nor repeats a
-member.
+batch.  When all are written, the new rows become part of both stored tables at once.  A
+batch that is repeated after that finds its rows there and adds nothing, so together with
+the query checkpoint a restart neither skips nor repeats a member.
 
 New ids start after the largest id of the base table (read once when the stream
 starts) and of all earlier batches (one high-water row per batch), so they are
@@ -29,15 +30,14 @@ from wayline.sources.tables import (
     ACTIVITY_SEGMENTS,
     EXPORT_MEMBERS,
     PLACE_VISITS,
+    branch_tables,
+    path_exists,
+    publish_version,
+    read_stored,
+    stored_folders,
     table_path,
 )
-from wayline.streaming.common import file_stream, shared_work_dir, write_batch
-
-
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from wayline.streaming.common import batch_folder, file_stream, shared_work_dir, write_batch
 
 
 def _largest_id(df: DataFrame) -> int:
@@ -50,7 +50,7 @@ def _earlier_high_water(spark: SparkSession, out_dir: str, batch_id: int) -> tup
     Read from one small row per batch, so a batch never rescans earlier output.
     """
     path = f"{out_dir}/high_water"
-    if not _hadoop_exists(spark, path):
+    if not path_exists(spark, path):
         return 0, 0
     row = (spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
            .agg(F.max("max_segment_id"), F.max("max_visit_id")).first())
@@ -61,15 +61,20 @@ def ingest_batch(
     batch: DataFrame,
     batch_id: int,
     base_ids: tuple[int, int],
+    tables_dir: str,
     out_dir: str,
     threshold: float = timeline.DEFAULT_THRESHOLD,
 ) -> None:
-    """Ingest one micro-batch of export members into the per-batch outputs.
+    """Ingest one micro-batch of export members into the stored tables of ``tables_dir``.
 
     ``base_ids`` are the largest trip and visit ids of the stored tables.  The batch's
     documents are parsed once and kept for its four outputs.
     """
     spark = batch.sparkSession
+    version, folders = stored_folders(spark, tables_dir)
+    added = {name: batch_folder(f"{out_dir}/{name}", batch_id) for name in (ACTIVITY_SEGMENTS, PLACE_VISITS)}
+    if added[ACTIVITY_SEGMENTS] in folders[ACTIVITY_SEGMENTS]:
+        return  # repeated after its rows were published
     semantic = batch.filter(is_semantic_member("member_path")).withColumn(
         "base_name", base_name("member_path"))
     parsed = parse_documents(semantic).persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,6 +99,7 @@ def ingest_batch(
             [(max(seg_top, seg_max), max(vis_top, vis_max))],
             "max_segment_id long, max_visit_id long")
         write_batch(high_water, f"{out_dir}/high_water", batch_id)
+        publish_version(spark, tables_dir, version, {name: [*folders[name], added[name]] for name in folders})
     finally:
         parsed.unpersist()
 
@@ -101,23 +107,24 @@ def ingest_batch(
 def start_ingest(
     spark: SparkSession,
     members_path: str,
-    segments_table: str,
-    visits_table: str,
+    tables_dir: str,
     out_dir: str,
     checkpoint_path: str,
     available_now: bool = True,
     max_files: int | None = None,
     threshold: float = timeline.DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
-    """Start streaming ingest of the export-member files under ``members_path``."""
+    """Start streaming ingest of the export-member files under ``members_path`` into the stored
+    tables of ``tables_dir``.  The new rows and reports lie in ``out_dir``."""
     schema = spark.read.parquet(members_path).schema
     source = file_stream(spark, members_path, schema, max_files)
-    # The stored tables are only read, so their largest ids are taken once.
-    base_ids = (_largest_id(spark.read.parquet(segments_table)),
-                _largest_id(spark.read.parquet(visits_table)))
+    # Only this stream writes to the tables, so their largest ids are taken once.
+    segments, visits = (read_stored(spark, tables_dir, name, create=True)
+                        for name in (ACTIVITY_SEGMENTS, PLACE_VISITS))
+    base_ids = _largest_id(segments), _largest_id(visits)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, base_ids, out_dir, threshold)
+        ingest_batch(batch, batch_id, base_ids, tables_dir, out_dir, threshold)
 
     writer = source.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint_path)
@@ -131,16 +138,16 @@ def ingest_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/report").drop("batch_id")
 
 
-def ingest_exports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_exports_stream(spark: SparkSession, tables_dir: str,
+                          threshold: float = timeline.DEFAULT_THRESHOLD) -> DataFrame:
     """Stream the export members of ``tables_dir`` until caught up; return the outcomes.
 
-    New rows, quarantine and reports are written below a fresh folder in the
-    checkpoint folder; the stored tables of ``tables_dir`` are only read.
+    The rows go to a branch of the stored tables below the checkpoint folder, so the job can
+    be tried without changing ``tables_dir``; ``start_ingest`` changes the tables themselves.
     """
     work = shared_work_dir(spark, "ingest")
     query = start_ingest(
-        spark, table_path(tables_dir, EXPORT_MEMBERS),
-        table_path(tables_dir, ACTIVITY_SEGMENTS), table_path(tables_dir, PLACE_VISITS),
-        f"{work}/out", f"{work}/checkpoint")
+        spark, table_path(tables_dir, EXPORT_MEMBERS), branch_tables(spark, tables_dir, f"{work}/tables"),
+        f"{work}/out", f"{work}/checkpoint", threshold=threshold)
     query.awaitTermination()
     return ingest_outcomes(spark, f"{work}/out")
