@@ -28,6 +28,7 @@ from wayline.functions.text import truncate_place_name
 from wayline.functions.time import (
     WEEKDAYS_MONDAY_FIRST,
     parse_schedule_timestamp,
+    utc_day_number,
     utc_hour,
     utc_instant,
     weekday_index,
@@ -45,16 +46,17 @@ def place_name_text(name_variant: Column) -> Column:
     return F.when(F.schema_of_variant(name_variant) == "STRING", name_variant.cast("string"))
 
 
-def loadable_visits(entries: DataFrame, name_length: int = NAME_LENGTH) -> DataFrame:
+def loadable_visits(entries: DataFrame, name_length: int | None = NAME_LENGTH) -> DataFrame:
     """placeVisit elements whose start and end both parse, at any date.
 
-    Adds place, start_datetime and end_datetime; keeps the other columns.
+    Adds place, start_datetime and end_datetime; keeps the other columns.  Names stay whole
+    without a ``name_length``.
     """
     pv = F.col("entry.placeVisit")
+    name = place_name_text(pv["location"]["name"])
     return (
         entries.filter(pv.isNotNull())
-        .withColumn("place", truncate_place_name(place_name_text(pv["location"]["name"]),
-                                                 name_length))
+        .withColumn("place", name if name_length is None else truncate_place_name(name, name_length))
         .withColumn("start_datetime", parse_schedule_timestamp(pv["duration"]["startTimestamp"]))
         .withColumn("end_datetime", parse_schedule_timestamp(pv["duration"]["endTimestamp"]))
         .filter(F.col("start_datetime").isNotNull() & F.col("end_datetime").isNotNull())
@@ -62,9 +64,11 @@ def loadable_visits(entries: DataFrame, name_length: int = NAME_LENGTH) -> DataF
     )
 
 
-def in_range(start: str, end: str) -> Column:
-    """Start between two instants, both included; a bare end date means its midnight."""
-    return F.col("start_datetime").between(utc_instant(start), utc_instant(end))
+def in_range(start: str | None, end: str | None) -> Column:
+    """Start between two instants, both included; a bare end date means its midnight.  None
+    leaves that side open."""
+    after = F.lit(True) if start is None else F.col("start_datetime") >= utc_instant(start)
+    return after if end is None else after & (F.col("start_datetime") <= utc_instant(end))
 
 
 def with_slot(visits: DataFrame) -> DataFrame:
@@ -202,6 +206,25 @@ def weekly_schedule(counts: DataFrame, by=BY_SUBJECT) -> DataFrame:
     )
 
 
+def yearly_changes(visits: DataFrame, by=BY_SUBJECT) -> DataFrame:
+    """Slots whose most frequent named place differs from that of the calendar year before.
+
+    ``visits`` hold day_of_week, hour, place and start_datetime.  A slot without named visits in
+    either of the two years has no row.
+    """
+    slot = [*by, "day_of_week", "hour"]
+    year = F.year(F.date_from_unix_date(utc_day_number("start_datetime")))
+    counts = visits.where("place is not null").groupBy(*slot, year.alias("year"), "place").agg(F.count("*").alias("n"))
+    # A slot has one row per year from here on.
+    modal = counts.groupBy(*slot, "year").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "place")).alias("now"))
+    years = Window.partitionBy(*slot).orderBy("year")
+    pairs = modal.withColumn("before", F.lag(F.struct("year", "now")).over(years))
+    return pairs.where((F.col("before.year") == F.col("year") - 1) & (F.col("before.now.place") != F.col("now.place"))).select(
+        *by, "year", "day_of_week", "hour", F.col("before.now.place").alias("place_before"),
+        F.col("now.place").alias("place_after"), (-F.col("before.now.neg_n")).alias("n_before"),
+        (-F.col("now.neg_n")).alias("n_after"))
+
+
 def pivot_schedule(schedule: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """24 rows per history, one column per weekday, Monday to Sunday."""
     return (

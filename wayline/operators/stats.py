@@ -193,3 +193,22 @@ def activity_span(seg: DataFrame, vis: DataFrame, by=BY_SUBJECT) -> DataFrame:
         F.count_if(visit & d.isNotNull()).alias("n_visit_days"),
         F.count_distinct(F.trunc(d, "month")).alias("n_active_months"),
     )
+
+
+def monthly_rate_change(trips: DataFrame, since: str) -> DataFrame:
+    """Quartiles, over all subjects, of each month's daily trips relative to the subject's own
+    level before ``since``.
+
+    ``trips`` hold subject_id and start_date.  A rate is trips per day with trips.  Subjects
+    without trips before ``since`` don't count.
+    """
+    first, day = F.lit(since).cast("date"), F.col("start_date")
+    per_day = trips.where(day.isNotNull()).groupBy("subject_id", "start_date").agg(F.count("*").alias("n"))
+    month = F.when(day >= first, F.trunc(day, "month"))  # NULL stands for all days before
+    rates = per_day.groupBy("subject_id", month.alias("month")).agg((F.sum("n") / F.count("*")).alias("rate"))
+    # A subject has one row per month here, so its window is small.
+    baseline = F.max(F.when(F.col("month").isNull(), F.col("rate"))).over(Window.partitionBy("subject_id"))
+    ratios = rates.withColumn("ratio", F.col("rate") / baseline).where("month is not null and ratio is not null")
+    counts = ratios.groupBy("month").agg(F.count("*").alias("n_subjects"))
+    return with_quantiles(counts, ratios, "ratio", ["month"], QUARTILES).select(
+        "month", "n_subjects", *(F.col("_q")[k].alias(name) for k, name in enumerate(("q1", "median", "q3"))))

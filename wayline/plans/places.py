@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.operators import places
+from wayline.operators import occupancy, places
+from wayline.operators.analysis import with_parsed_times
 from wayline.sources.tables import read_visits
 
 
@@ -19,3 +20,8 @@ def visit_places(spark: SparkSession, tables_dir: str,
                  distance: float = places.PLACE_DISTANCE) -> DataFrame:
     """The place of every located visit, named by the smallest visit id in it."""
     return places.label_places(read_visits(spark, tables_dir), distance)
+
+
+def place_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most people present at the same time at every place, and when that first happened."""
+    return occupancy.peak_occupancy(with_parsed_times(read_visits(spark, tables_dir)))

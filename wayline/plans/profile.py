@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.time import utc_date
-from wayline.operators import analysis, stats
+from wayline.functions.time import parse_analysis_timestamp, utc_date
+from wayline.operators import analysis, reports, stats
 from wayline.sources.tables import read_segments, read_visits
 
 BY = ["subject_id"]
@@ -144,3 +144,11 @@ def subject_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     seg = segment_frame(spark, tables_dir)
     vis = visit_frame(spark, tables_dir).withColumn("start_date", utc_date("start_ts"))
     return stats.activity_span(seg, vis, BY)
+
+
+def pandemic_population_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How daily trips changed across all people in each month from March 2020, relative to each
+    person's own level before.  Trips that were stored several times count once."""
+    trips = reports.dedupe_rows(analysis.located_segments(read_segments(spark, tables_dir)))
+    dates = trips.select("subject_id", utc_date(parse_analysis_timestamp("start_timestamp")).alias("start_date"))
+    return stats.monthly_rate_change(dates, analysis.PANDEMIC_CUTOVER)

@@ -4,8 +4,9 @@ The schedule reads the current copy of each document (see ``stage_latest_documen
 and never the stored visit table.  Documents are parsed where they lie; only the
 small staging keys and the projected visit rows are shuffled.
 
-Jobs with ``**options`` accept ``start`` and ``end``, the range of visit starts to use
-(both included), and ``name_length``, how many characters tell places apart.
+Every job that reads visits accepts ``start`` and ``end``, the range of visit starts to use
+(both included), and ``name_length``, how many characters tell places apart.  None stands for
+an open range or whole names.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.operators import routines
 from wayline.operators import schedule as ops
+from wayline.operators.ids import written_copy
 from wayline.plans.documents import semantic_members
 from wayline.sources.documents import explode_entries, parse_documents, timeline_schema
 from wayline.sources.members import stage_latest_documents
@@ -41,14 +44,14 @@ def staged_entries(spark: SparkSession, tables_dir: str, segments: bool = False)
 
 
 def loadable_visits(spark: SparkSession, tables_dir: str,
-                    name_length: int = ops.NAME_LENGTH) -> DataFrame:
+                    name_length: int | None = ops.NAME_LENGTH) -> DataFrame:
     return ops.loadable_visits(staged_entries(spark, tables_dir), name_length)
 
 
 def schedule_visits_frame(spark: SparkSession, tables_dir: str,
-                          start: str = ops.SCHEDULE_START,
-                          end: str = ops.SCHEDULE_END,
-                          name_length: int = ops.NAME_LENGTH) -> DataFrame:
+                          start: str | None = ops.SCHEDULE_START,
+                          end: str | None = ops.SCHEDULE_END,
+                          name_length: int | None = ops.NAME_LENGTH) -> DataFrame:
     visits = loadable_visits(spark, tables_dir, name_length)
     return ops.with_slot(visits.filter(ops.in_range(start, end)))
 
@@ -116,23 +119,44 @@ def schedule_fill_counts(spark: SparkSession, tables_dir: str, **options) -> Dat
     return ops.fill_counts(weekly_schedule(spark, tables_dir, **options))
 
 
-def schedule_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_load_audit(spark: SparkSession, tables_dir: str, start: str | None = ops.SCHEDULE_START,
+                        end: str | None = ops.SCHEDULE_END,
+                        name_length: int | None = ops.NAME_LENGTH) -> DataFrame:
     """Staged documents, loadable visits and in-range visits per subject."""
-    return ops.load_audit(staged_keys(spark, tables_dir), loadable_visits(spark, tables_dir))
+    return ops.load_audit(staged_keys(spark, tables_dir), loadable_visits(spark, tables_dir, name_length), start, end)
 
 
-def schedule_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_before_after(spark: SparkSession, tables_dir: str, start: str | None = None,
+                          end: str | None = None, name_length: int | None = ops.NAME_LENGTH) -> DataFrame:
     """The weekly schedule in the year before and the year from 2020-03-01.
 
     Both periods come from one pass: each visit is labelled with the period whose
-    range holds its start, and the schedule is grouped by subject and period.
+    range holds its start, and the schedule is grouped by subject and period.  ``start`` and
+    ``end`` narrow both periods down.
     """
     period = None
-    for label, start, end in PERIOD_RANGES:
-        cond = ops.in_range(start, end)
+    for label, first, last in PERIOD_RANGES:
+        cond = ops.in_range(first, last)
         period = F.when(cond, F.lit(label)) if period is None else period.when(cond, F.lit(label))
     visits = ops.with_slot(
-        loadable_visits(spark, tables_dir).withColumn("period", period)
+        schedule_visits_frame(spark, tables_dir, start, end, name_length).withColumn("period", period)
         .filter(F.col("period").isNotNull()))
     by = ["subject_id", "period"]
     return ops.weekly_schedule(ops.slot_place_counts(visits, by), by)
+
+
+def schedule_changes(spark: SparkSession, tables_dir: str, start: str | None = None,
+                     end: str | None = None, name_length: int | None = None) -> DataFrame:
+    """Weekly slots whose usual place changed from one calendar year to the next, as after a
+    move, a new job or a new habit."""
+    visits = schedule_visits_frame(spark, tables_dir, start, end, name_length)
+    return ops.yearly_changes(visits).select(
+        "subject_id", "year", "day_of_week", "hour", "place_before", "place_after", "n_before", "n_after")
+
+
+def routine_sequences(spark: SparkSession, tables_dir: str, start: str | None = None,
+                      end: str | None = None, name_length: int | None = None,
+                      more_than: int = routines.MORE_THAN_DAYS) -> DataFrame:
+    """Runs of three or more places that a person often visits one after another on a day."""
+    visits = schedule_visits_frame(spark, tables_dir, start, end, name_length)
+    return routines.frequent_runs(written_copy(routines.daily_places(visits), "days"), more_than)
