@@ -7,12 +7,13 @@ import datetime as dt
 import os
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
-from wayline.operators import occupancy, routines
+from wayline.operators import occupancy, routines, stats
 from wayline.plans import places, profile, schedule
 
 UTC = dt.timezone.utc
@@ -130,3 +131,52 @@ def test_population_change(spark, data_root, dataset):
     found = profile.pandemic_population_change(spark, tables)
     assert wanted
     assert_same_rows(found.columns, found.collect(), found.columns, wanted)
+
+
+def test_change_dates(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    days = defaultdict(Counter)
+    for r in profile.distinct_trip_dates(spark, tables).where("start_date is not null").collect():
+        days[r.subject_id][r.start_date] += 1
+    days = {k: c for k, c in list(days.items())[:25] if len(c) >= 56}
+    found = {r.subject_id: r for r in profile.mobility_change_dates(spark, tables).collect()}
+    assert len(days) > 5
+    for subject, counts in days.items():
+        dates = sorted(counts)
+        n = [counts[d] for d in dates]
+
+        def spread(values):
+            return sum(Fraction(v) ** 2 for v in values) - Fraction(sum(values)) ** 2 / len(values)
+
+        cost, at = min((spread(n[:k]) + spread(n[k:]), k) for k in range(28, len(n) - 27))
+        row = found[subject]
+        assert row.change_date == dates[at]
+        assert [row.trips_before, row.trips_after] == pytest.approx([np.mean(n[:at]), np.mean(n[at:])])
+        assert row.explained == pytest.approx(float(1 - cost / spread(n)))
+
+
+def test_change_date_of_even_days(spark):
+    rows = [("even", dt.date(2020, 1, 1) + dt.timedelta(days=k)) for k in range(60)]
+    rows += [("short", day) for _, day in rows[:55]] + [("short", None)]
+    found = stats.change_dates(spark.createDataFrame(rows, "subject_id string, start_date date")).collect()
+    assert [tuple(r) for r in found] == [("even", dt.date(2020, 1, 29), 1.0, 1.0, None)]
+
+
+def test_schedule_forecast(spark, named_visits):
+    tables, visits = named_visits
+    known, first, last = dt.datetime(2019, 1, 1), dt.datetime(2019, 7, 1), dt.datetime(2020, 1, 1)
+    plan = {(r.subject_id, r.day_of_week, r.hour): r for r in schedule.weekly_schedule(spark, tables).collect()}
+    names = defaultdict(Counter)
+    for r, start in visits:
+        if known <= start <= dt.datetime(2019, 6, 30):
+            names[r.subject_id][r.place[:10]] += 1
+    wanted = {(r.subject_id, r.fill_source): [0, 0, 0] for r in plan.values()}
+    for r, start in visits:
+        slot = plan.get((r.subject_id, r.day_of_week, r.hour))
+        if slot and first <= start < last:
+            usual = min(names[r.subject_id], key=lambda p: (-names[r.subject_id][p], p), default=None)
+            hit = [1, slot.place == r.place[:10], usual == r.place[:10]]
+            total = wanted[r.subject_id, slot.fill_source]
+            wanted[r.subject_id, slot.fill_source] = [a + b for a, b in zip(total, hit)]
+    found = schedule.schedule_forecast(spark, tables)
+    assert_same_rows(found.columns, found.collect(), found.columns, [(*k, *v) for k, v in wanted.items()])

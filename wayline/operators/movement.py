@@ -18,7 +18,7 @@ from wayline.functions.time import (
     utc_day_number,
 )
 from wayline.operators.analysis import PANDEMIC_CUTOVER
-from wayline.operators.stats import with_quantiles
+from wayline.operators.stats import describe_values
 from wayline.sources.documents import entry_kind
 
 HOME_TYPE = "TYPE_HOME"
@@ -151,6 +151,5 @@ def place_links(trips: DataFrame, max_gap: int = MAX_GAP_MINUTES) -> DataFrame:
 def trips_between_places(links: DataFrame) -> DataFrame:
     """Number of trips and their exact median minutes per subject and pair of places."""
     by = ["subject_id", "from_place_id", "to_place_id"]
-    counts = links.groupBy(*by).agg(F.count("*").alias("n_trips"))
-    return with_quantiles(counts, links, "minutes", by, [0.5]).select(
-        *by, "n_trips", F.col("_q")[0].alias("median_minutes"))
+    return describe_values(links, "minutes", by, [0.5]).select(
+        *by, F.col("_n").alias("n_trips"), F.col("_q")[0].alias("median_minutes"))

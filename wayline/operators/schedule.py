@@ -225,6 +225,26 @@ def yearly_changes(visits: DataFrame, by=BY_SUBJECT) -> DataFrame:
         (-F.col("now.neg_n")).alias("n_after"))
 
 
+def forecast_hits(schedule: DataFrame, counts: DataFrame, later: DataFrame) -> DataFrame:
+    """How often later visits are where the schedule expects them, per subject and fill rule.
+
+    ``counts`` are the slot place counts behind the schedule, ``later`` those of later visits.
+    ``n_constant_hits`` is what the subject's most frequent place alone would hit.
+    """
+    usual = counts.where("place is not null").groupBy("subject_id", "place").agg(F.sum("n").alias("n"))
+    usual = usual.groupBy("subject_id").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "place")).alias("top"))
+    tests = later.where("place is not null").select(
+        "subject_id", "day_of_week", "hour", F.col("place").alias("seen"), "n")
+    compared = schedule.join(tests, ["subject_id", "day_of_week", "hour"], "left").join(usual, "subject_id", "left")
+    n = F.coalesce("n", F.lit(0))
+
+    def hits(place: str) -> Column:
+        return F.sum(F.when(F.col("seen") == F.col(place), n).otherwise(0))
+
+    return compared.groupBy("subject_id", "fill_source").agg(
+        F.sum(n).alias("n_visits"), hits("place").alias("n_hits"), hits("top.place").alias("n_constant_hits"))
+
+
 def pivot_schedule(schedule: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """24 rows per history, one column per weekday, Monday to Sunday."""
     return (

@@ -2,7 +2,7 @@
 
 Every function takes ``by``, the grouping columns that identify one history
 (``["subject_id"]`` by default); ``by=[]`` pools all rows.  Quantiles are exact and
-interpolated linearly at 0-based position (n-1)p.  ``exact_quantiles`` finds them in
+interpolated linearly at 0-based position (n-1)p.  ``describe_values`` finds them in
 steps that never bring a whole history into one task; ``approx_quantiles`` is the cheap
 alternative.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BY_SUBJECT = ("subject_id",)
 QUARTILES = [0.25, 0.5, 0.75]
+NULL_RANGE = (1 << 31) - 1
 
 
 def _value(c: Column | str) -> Column:
@@ -29,63 +30,61 @@ def _same_group(left: DataFrame, right: DataFrame, columns: list[str], how: str)
     return left.join(right, same, how).drop(*(f"_r_{c}" for c in columns))
 
 
-def exact_quantiles(df: DataFrame, value: Column | str, by, probabilities: list[float]) -> DataFrame:
-    """``by..., _q``: the exact quantiles of the non-NULL values of each group.
+def describe_values(df: DataFrame, value: Column | str, by, probabilities: list[float]) -> DataFrame:
+    """``by...`` with the number of values ``_n``, ``_min``, ``_mean``, ``_max``, the number of
+    NULLs ``_n_null``, and the exact quantiles of the values as array ``_q``, for each group.
 
-    Equal values are counted first.  Coarse value ranges, a few hundred per group, then
-    tell in which range each wanted rank lies, and only the values of those ranges are
-    put in order, range by range.
+    Equal values are counted first; everything follows from these counts, so the rows are read
+    and exchanged once.  Coarse value ranges, a few hundred per group, then tell in which range
+    each wanted rank lies, and only the values of those ranges are put in order, range by range.
     """
-    by = list(by)
-    v = _value(value).cast("double")
-    counted = df.select(*by, v.alias("_v")).where("_v is not null").groupBy(*by, "_v").agg(
-        F.count("*").alias("_n"))
-    # Ranges of about 4 % around a value, in the order of the values.
-    counted = counted.withColumn("_range", (F.signum("_v") * F.floor(
-        16 * F.log2(1 + F.abs("_v")))).cast("int"))
+    by, v = list(by), F.col("_v")
+    counted = df.select(*by, _value(value).cast("double").alias("_v")).groupBy(*by, "_v").agg(F.count("*").alias("_rows"))
+    # Ranges of about 4 % around a value, in the order of the values.  NULL gets one of its own
+    # and no weight: a filter would be pushed to the scan and have the rows read again.
+    position = (F.signum(v) * F.floor(16 * F.log2(1 + F.abs(v)))).cast("int")
+    counted = counted.select(*by, "_v", "_rows", F.when(v.isNull(), 0).otherwise(F.col("_rows")).alias("_n"),
+                             F.coalesce(position, F.lit(NULL_RANGE)).alias("_range"))
     group = Window.partitionBy(*by)
-    ranges = counted.groupBy(*by, "_range").agg(F.sum("_n").alias("_in_range"))
-    ranges = ranges.withColumn("_total", F.sum("_in_range").over(group)).withColumn(
-        "_before", F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range"))
+    ranges = counted.groupBy(*by, "_range").agg(
+        F.sum("_n").alias("_in_range"), F.sum("_rows").alias("_rows"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+        F.sum(v * F.col("_n")).alias("_sum"))
+    ranges = ranges.select(
+        *by, "_range", "_in_range", F.sum("_in_range").over(group).alias("_total"),
+        (F.sum("_rows").over(group) - F.sum("_in_range").over(group)).alias("_n_null"),
+        F.min("_min").over(group).alias("_min"), F.max("_max").over(group).alias("_max"),
+        F.try_divide(F.sum("_sum").over(group), F.sum("_in_range").over(group)).alias("_mean"),
+        (F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range")).alias("_before"))
     places = [(F.col("_total") - 1) * F.lit(p) for p in probabilities]
     wanted = F.array(*(step(place).cast("long") for place in places for step in (F.floor, F.ceil)))
-    ranges = ranges.withColumn("_wanted", wanted).where(F.exists("_wanted", lambda rank: (
+    ranges = ranges.withColumn("_wanted", wanted).where((F.col("_total") == 0) | F.exists("_wanted", lambda rank: (
         rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_in_range"))))
     inside = Window.partitionBy(*by, "_range").orderBy("_v")
-    ordered = _same_group(counted, ranges, [*by, "_range"], "inner").withColumn(
+    ordered = _same_group(counted.drop("_rows"), ranges, [*by, "_range"], "inner").withColumn(
         "_end", F.col("_before") + F.sum("_n").over(inside))
 
     def at_rank(k: int) -> Column:
         rank = F.col("_wanted")[k]
         return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_v")))
 
-    found = ordered.groupBy(*by).agg(F.first("_total").alias("_total"), *(
+    totals = ["_total", "_min", "_mean", "_max", "_n_null"]
+    found = ordered.groupBy(*by).agg(*(F.first(name).alias(name) for name in totals), *(
         at_rank(k).alias(f"_{k}") for k in range(2 * len(probabilities))))
 
     def between(k: int, place: Column) -> Column:
         low, high, part = F.col(f"_{2 * k}"), F.col(f"_{2 * k + 1}"), place - F.floor(place)
         return F.when(low == high, low).otherwise((1 - part) * low + part * high)
 
-    return found.select(*by, F.array(*(between(k, place) for k, place in enumerate(places))).alias("_q"))
-
-
-def with_quantiles(totals: DataFrame, df: DataFrame, value: Column | str, by,
-                   probabilities: list[float]) -> DataFrame:
-    """``totals`` (one row per group) with ``_q``; NULL for groups without values."""
-    return _same_group(totals, exact_quantiles(df, value, by, probabilities), list(by), "left")
+    return found.select(*by, *totals, F.array(*(between(k, place) for k, place in enumerate(places))).alias("_q")
+                        ).withColumnRenamed("_total", "_n")
 
 
 def six_number_summary(df: DataFrame, value: Column | str, by=BY_SUBJECT) -> DataFrame:
     """Six-number summary and missing count of one measure per group."""
-    by, v = list(by), _value(value)
-    totals = df.groupBy(*by).agg(
-        F.count(v).alias("n_values"), F.min(v).cast("double").alias("min"), F.avg(v).alias("mean"),
-        F.max(v).cast("double").alias("max"), F.count_if(v.isNull()).alias("n_null"))
-    return with_quantiles(totals, df, v, by, QUARTILES).select(
-        *by, "n_values", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        "mean", F.col("_q")[2].alias("q3"), "max", "n_null",
-    )
+    return describe_values(df, value, by, QUARTILES).select(
+        *by, F.col("_n").alias("n_values"), F.col("_min").alias("min"), F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"), F.col("_mean").alias("mean"), F.col("_q")[2].alias("q3"),
+        F.col("_max").alias("max"), F.col("_n_null").alias("n_null"))
 
 
 def approx_quantiles(df: DataFrame, value: Column | str, by=BY_SUBJECT,
@@ -125,11 +124,9 @@ def period_daily_counts(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
 
 def period_distance_stats(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """Mean and exact median of non-NULL distances per period (NULL when none)."""
-    d = F.col("distance_meters")
     by = [*by, "period"]
-    totals = seg.groupBy(*by).agg(F.avg(d).alias("avg_distance"))
-    return with_quantiles(totals, seg, d, by, [0.5]).select(
-        *by, "avg_distance", F.col("_q")[0].alias("median_distance"))
+    return describe_values(seg, "distance_meters", by, [0.5]).select(
+        *by, F.col("_mean").alias("avg_distance"), F.col("_q")[0].alias("median_distance"))
 
 
 def period_mode_counts(seg: DataFrame, by=BY_SUBJECT, more_than: int = 5) -> DataFrame:
@@ -150,15 +147,12 @@ def activity_density(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
 
 def pandemic_comparison(seg: DataFrame, by=BY_SUBJECT) -> DataFrame:
     """Per period: trips, distinct active days, mean and exact median distance."""
-    d = F.col("distance_meters")
     by = [*by, "period"]
-    totals = seg.groupBy(*by).agg(
-        F.count("*").alias("n_trips"),
-        F.count_distinct("start_date").alias("n_days"),
-        F.avg(d).alias("avg_distance"),
-    )
-    return with_quantiles(totals, seg, d, by, [0.5]).select(
-        *by, "n_trips", "n_days", "avg_distance", F.col("_q")[0].alias("median_distance"))
+    days = seg.groupBy(*by).agg(F.count_distinct("start_date").alias("n_days"))
+    distances = describe_values(seg, "distance_meters", by, [0.5])
+    return _same_group(distances, days, by, "inner").select(
+        *by, (F.col("_n") + F.col("_n_null")).alias("n_trips"), "n_days", F.col("_mean").alias("avg_distance"),
+        F.col("_q")[0].alias("median_distance"))
 
 
 def approx_distinct_places(vis: DataFrame, by=BY_SUBJECT, rsd: float = 0.01) -> DataFrame:
@@ -209,6 +203,37 @@ def monthly_rate_change(trips: DataFrame, since: str) -> DataFrame:
     # A subject has one row per month here, so its window is small.
     baseline = F.max(F.when(F.col("month").isNull(), F.col("rate"))).over(Window.partitionBy("subject_id"))
     ratios = rates.withColumn("ratio", F.col("rate") / baseline).where("month is not null and ratio is not null")
-    counts = ratios.groupBy("month").agg(F.count("*").alias("n_subjects"))
-    return with_quantiles(counts, ratios, "ratio", ["month"], QUARTILES).select(
-        "month", "n_subjects", *(F.col("_q")[k].alias(name) for k, name in enumerate(("q1", "median", "q3"))))
+    return describe_values(ratios, "ratio", ["month"], QUARTILES).select(
+        "month", F.col("_n").alias("n_subjects"),
+        *(F.col("_q")[k].alias(name) for k, name in enumerate(("q1", "median", "q3"))))
+
+
+def change_dates(trips: DataFrame, min_days: int = 28) -> DataFrame:
+    """Per subject, the date that splits the daily trips into the two most even parts.
+
+    ``trips`` hold subject_id and start_date.  Days without trips are gaps.  Both parts have at
+    least ``min_days`` days.  The squared deviations within the parts are smallest where the
+    part of the variation between them is largest, and that follows from running totals.
+    """
+    per_day = trips.where(F.col("start_date").isNotNull()).groupBy("subject_id", "start_date").agg(
+        F.count("*").alias("n"))
+    subject = Window.partitionBy("subject_id")  # one row per day of a single history
+    earlier = subject.orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    n, left, days = F.col("n"), F.col("left"), F.col("days")
+    split = per_day.select(
+        "subject_id", "start_date", F.count(n).over(earlier).alias("days"), F.sum(n).over(earlier).alias("left"),
+        F.count(n).over(subject).alias("all_days"), F.sum(n).over(subject).alias("total"),
+        F.sum(n * n).over(subject).alias("squares"))
+    right, days_right = F.col("total") - left, F.col("all_days") - days
+    # A single division of whole numbers, so that equal splits compare as equal.
+    between = (left * left * days_right + right * right * days) / (days * days_right)
+    best = split.where((days >= min_days) & (days_right >= min_days)).groupBy("subject_id").agg(
+        F.min(F.struct((-between).alias("neg_between"), "start_date", (left / days).alias("before"),
+                       (right / days_right).alias("after"), "all_days", "total", "squares")).alias("b"))
+    b, common = F.col("b"), F.col("b.total") * F.col("b.total") / F.col("b.all_days")
+    spread = b["squares"] - common
+    # All counts are equal if n * squares equals the squared total.
+    even = b["squares"] * b["all_days"] == b["total"] * b["total"]
+    return best.select("subject_id", b["start_date"].alias("change_date"), b["before"].alias("trips_before"),
+                       b["after"].alias("trips_after"),
+                       F.when(~even, 1 - (b["squares"] + b["neg_between"]) / spread).alias("explained"))

@@ -146,9 +146,18 @@ def subject_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.activity_span(seg, vis, BY)
 
 
+def distinct_trip_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start dates of located trips; those that were stored several times count once."""
+    trips = reports.dedupe_rows(analysis.located_segments(read_segments(spark, tables_dir)))
+    return trips.select("subject_id", utc_date(parse_analysis_timestamp("start_timestamp")).alias("start_date"))
+
+
 def pandemic_population_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How daily trips changed across all people in each month from March 2020, relative to each
-    person's own level before.  Trips that were stored several times count once."""
-    trips = reports.dedupe_rows(analysis.located_segments(read_segments(spark, tables_dir)))
-    dates = trips.select("subject_id", utc_date(parse_analysis_timestamp("start_timestamp")).alias("start_date"))
-    return stats.monthly_rate_change(dates, analysis.PANDEMIC_CUTOVER)
+    person's own level before."""
+    return stats.monthly_rate_change(distinct_trip_dates(spark, tables_dir), analysis.PANDEMIC_CUTOVER)
+
+
+def mobility_change_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date on which each person's daily trips changed most, and how clear the change is."""
+    return stats.change_dates(distinct_trip_dates(spark, tables_dir))

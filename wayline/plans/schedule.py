@@ -160,3 +160,19 @@ def routine_sequences(spark: SparkSession, tables_dir: str, start: str | None =
     """Runs of three or more places that a person often visits one after another on a day."""
     visits = schedule_visits_frame(spark, tables_dir, start, end, name_length)
     return routines.frequent_runs(written_copy(routines.daily_places(visits), "days"), more_than)
+
+
+def schedule_forecast(spark: SparkSession, tables_dir: str, start: str = ops.SCHEDULE_START,
+                      end: str = ops.SCHEDULE_END, test_start: str = "2019-07-01",
+                      test_end: str = "2019-12-31T23:59:59.999999Z",
+                      name_length: int | None = ops.NAME_LENGTH) -> DataFrame:
+    """How well the weekly schedule predicts the visits of a later range, by fill rule, next to a
+    guess that always names the person's most frequent place."""
+    known, later = ops.in_range(start, end), ops.in_range(test_start, test_end)
+    visits = ops.with_slot(loadable_visits(spark, tables_dir, name_length).where(known | later))
+    # Written once, so that the documents are parsed once for both ranges.
+    counts = written_copy(visits.withColumn("later", later).groupBy(
+        "subject_id", "later", "day_of_week", "hour", "place").agg(
+        F.count("*").alias("n"), F.min(F.struct("base_name", "entry_pos")).alias("first_seen")), "slots")
+    before = counts.where("not later")
+    return ops.forecast_hits(ops.weekly_schedule(before), before, counts.where("later"))
