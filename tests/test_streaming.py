@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
-from wayline.plans import ingest, profile
+from wayline.plans import ingest, profile, schedule
 from wayline.sources.tables import branch_tables, read_segments
-from wayline.streaming import daily_counts, ingest_stream
+from wayline.streaming import common, daily_counts, ingest_stream, weekly_schedule
 
 
 def _split_copy(spark, src, dst, n, order):
@@ -22,7 +25,9 @@ def _feed(src_dir, files, dst_dir):
         os.link(os.path.join(src_dir, f), os.path.join(dst_dir, f))
 
 
-def test_daily_counts_survive_restart(spark, data_root, scratch):
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_daily_counts_survive_restart(spark, data_root, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(common, "MERGE_EVERY", merge_every)
     tables = os.path.join(data_root, "odd")
     staging = f"{scratch}/all"
     files = _split_copy(spark, f"{tables}/activity_segments.parquet", staging, 4, "id")
@@ -38,6 +43,26 @@ def test_daily_counts_survive_restart(spark, data_root, scratch):
     assert_same_rows(got.columns, got.collect(), want.columns, want.collect(), "daily counts")
 
 
+def test_weekly_schedule_follows_replaced_documents(spark, data_root, scratch, monkeypatch):
+    """Copies arrive in any order, one file per batch, with restarts in between."""
+    monkeypatch.setattr(common, "MERGE_EVERY", 3)
+    tables = os.path.join(data_root, "odd")
+    staging, live, out, ckpt = (f"{scratch}/{name}" for name in ("members", "live", "out", "ckpt"))
+    files = _split_copy(spark, f"{tables}/export_members.parquet", staging, 7, "landed_at")
+    for part in (files[5:], files[:3], files[3:5]):  # the latest copies come first
+        _feed(staging, part, live)
+        weekly_schedule.start_schedule(spark, live, out, ckpt, max_files=1).awaitTermination()
+    got, want = weekly_schedule.current_schedule(spark, out), schedule.weekly_schedule(spark, tables)
+    assert_same_rows(got.columns, got.collect(), want.columns, want.collect(), "schedule")
+    # A corrupt copy that is later than all others takes the visits of its document away.
+    gone = spark.read.parquet(f"{tables}/export_members.parquet").withColumn("content", F.lit("{")).withColumn(
+        "landed_at", F.lit("2030-01-01").cast("timestamp")).withColumn("member_id", F.col("member_id") + 1_000_000)
+    gone.coalesce(1).write.parquet(f"{scratch}/gone")
+    _feed(f"{scratch}/gone", [f for f in os.listdir(f"{scratch}/gone") if f.startswith("part-")], live)
+    weekly_schedule.start_schedule(spark, live, out, ckpt).awaitTermination()
+    assert weekly_schedule.current_schedule(spark, out).collect() == []
+
+
 def test_ingest_stream_matches_batch_and_ids_grow(spark, data_root, scratch):
     tables = os.path.join(data_root, "odd")
     staging = f"{scratch}/members"

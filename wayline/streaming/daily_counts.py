@@ -2,7 +2,7 @@
 
 Each micro-batch of new trip rows is reduced to partial counts per (subject_id,
 start_date) and written to its own folder; the current counts are the sums of all
-partials.  No streaming state is kept, so late rows for an old date simply add a
+partials.  Old partials are merged from time to time.  No streaming state is kept, so late rows for an old date simply add a
 partial to that date, and the state never grows with the number of days.  With the
 query checkpoint, a batch re-run after a restart replaces its own partials, so no
 row is lost or counted twice.
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayline.operators import analysis, stats
 from wayline.sources.tables import ACTIVITY_SEGMENTS, table_path
-from wayline.streaming.common import file_stream, shared_work_dir, write_batch
+from wayline.streaming.common import file_stream, read_batches, shared_work_dir, write_merged_batch
 
 
 def partial_daily_counts(rows: DataFrame) -> DataFrame:
@@ -24,6 +24,10 @@ def partial_daily_counts(rows: DataFrame) -> DataFrame:
     return stats.daily_counts(seg, ["subject_id"])
 
 
+def add_up(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("subject_id", "start_date").agg(F.sum("count").cast("long").alias("count"))
+
+
 def start_daily_counts(
     spark: SparkSession,
     segments_path: str,
@@ -37,7 +41,7 @@ def start_daily_counts(
     source = file_stream(spark, segments_path, schema, max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial_daily_counts(batch), output_path, batch_id)
+        write_merged_batch(partial_daily_counts(batch), output_path, batch_id, add_up)
 
     writer = source.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint_path)
@@ -48,9 +52,7 @@ def start_daily_counts(
 
 def current_daily_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The counts as of the last committed batch."""
-    partials = spark.read.parquet(output_path)
-    return partials.groupBy("subject_id", "start_date").agg(
-        F.sum("count").cast("long").alias("count"))
+    return add_up(read_batches(spark, output_path))
 
 
 def daily_activity_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
