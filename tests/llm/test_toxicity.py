@@ -23,6 +23,17 @@ def test_marginals_equal_the_sum_over_all_taggings():
     assert np.allclose(sigmoid(forward + backward)[:, 0], toxic / total)
 
 
+def test_long_texts_are_one_chain():
+    rng, model = np.random.default_rng(8), ToxicityModel(moves=np.array([[1.5, -2.0], [-1.0, 2.5]]))
+    weights = {f"w{k}": float(rng.normal(scale=2)) for k in range(50)}
+    texts = [[f"w{k}" for k in rng.integers(50, size=n)] for n in (5 * CHAIN + 7, 0, 1, CHAIN, 2 * CHAIN, CHAIN + 1, 40)]
+    for words, found in zip(texts, toxic_probabilities(texts, model, weights), strict=True):
+        if words:
+            forward, backward = messages(np.array([[weights[w]] for w in words]), model.moves)
+            assert np.allclose(sigmoid(forward + backward)[:, 0], found, atol=1e-5)
+        assert len(found) == len(words)
+
+
 def test_held_out_documents_are_ranked_by_their_label(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("toxic is not null")
     rows = document_toxicity(spark, f"{data_root}/sf0.01").where("held_out").join(
@@ -54,4 +65,5 @@ def test_without_labels_scores_are_zero(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     model = fit_toxicity_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(docs, model).first().score < 1e-9
+    assert score_toxicity(docs.limit(0), model).collect() == []
     assert toxic_probabilities([[], []], ToxicityModel(), WordWeights(ToxicityModel().weights))[1].size == 0

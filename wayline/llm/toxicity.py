@@ -4,7 +4,9 @@ Only whole documents are labelled, so the tagger's training labels are derived:
 a toxic document counts as toxic if the word or its beginning occurs in clearly more
 toxic than clean documents.  The field has two states, clean and toxic; a word's weight
 comes from the word itself and its first four letters, and the transitions let
-neighbouring words support each other.  Chains are runs of at most ``CHAIN`` words.
+neighbouring words support each other.  Texts are worked on in chains of ``CHAIN`` words
+side by side; what a chain says about its neighbours is carried over, so every text is
+tagged as one whole chain.  Only fitting takes the chains for texts of their own.
 
 Forward-backward gives every word its probability of being toxic.  Their sum over
 all suspicious words, the expected number of toxic words, is turned into the document's score by a logistic curve
@@ -83,13 +85,16 @@ def chains(lengths: list[int]) -> np.ndarray:
     return np.concatenate(places) if places else np.zeros(0, np.int64)
 
 
-def messages(weights: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def messages(weights: np.ndarray, moves: np.ndarray, enter: np.ndarray | float = 0.0,
+             leave: np.ndarray | float = 0.0, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward log-odds of the toxic state on a (position, chain) grid.
 
     With two states only the odds matter, so one number per word and direction is kept.
+    ``enter`` and ``leave`` are the odds that reach a chain from the words before and behind it.
+    Where ``used`` is false, a chain has ended.
     """
     forward, backward = np.empty_like(weights), np.zeros_like(weights)
-    forward[0] = weights[0]
+    forward[0], backward[-1] = weights[0] + enter, leave
     for t in range(1, len(weights)):
         before = forward[t - 1]
         forward[t] = weights[t] + np.logaddexp(before + moves[1, 1], moves[0, 1]) - np.logaddexp(
@@ -98,9 +103,44 @@ def messages(weights: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nda
         after = weights[t + 1] + backward[t + 1]
         backward[t] = np.logaddexp(after + moves[1, 1], moves[1, 0]) - np.logaddexp(
             after + moves[0, 1], moves[0, 0])
+        if used is not None:
+            backward[t] *= used[t + 1]
     return forward, backward
 
 
+def odds_between_chains(weights: np.ndarray, moves: np.ndarray, used: np.ndarray,
+                        n_chains: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The odds that enter and leave each chain, for texts of ``n_chains`` chains each.
+
+    A chain is summed up first: ``total[i, j]`` is the log weight of all taggings that begin
+    with state i and end with j.  Carrying these from chain to chain gives the same odds as one
+    chain over the whole text.
+    """
+    total = np.full((2, 2, weights.shape[1]), -np.inf)
+    total[0, 0], total[1, 1] = 0.0, weights[0]
+    step = moves[:, None, :, None]
+    for t in range(1, len(weights)):
+        longer = np.logaddexp(total[:, 0, None] + step[0], total[:, 1, None] + step[1])
+        longer[:, 1] += weights[t]
+        total = np.where(used[t], longer, total)
+    enter, leave, first = np.zeros(weights.shape[1]), np.zeros(weights.shape[1]), 0
+    for n in n_chains:
+        here = np.zeros(2)
+        for k in range(first, first + n - 1):
+            end = np.logaddexp(here[0] + total[0, :, k], here[1] + total[1, :, k])
+            here = np.logaddexp(end[0] + moves[0], end[1] + moves[1])
+            here = here - here[0]
+            enter[k + 1] = here[1]
+        here = np.zeros(2)
+        for k in range(first + n - 1, first, -1):
+            start = np.logaddexp(total[:, 0, k] + here[0], total[:, 1, k] + here[1])
+            here = np.logaddexp(moves[:, 0] + start[0], moves[:, 1] + start[1])
+            here = here - here[0]
+            leave[k - 1] = here[1]
+        first += n
+    return enter, leave
+
+
 def sigmoid(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
@@ -114,7 +154,11 @@ def toxic_probabilities(texts: list[list[str]], model: ToxicityModel,
         return [np.zeros(0) for _ in texts]
     grid = np.zeros((places[-1] // CHAIN + 1) * CHAIN, np.float32)
     grid[places] = np.fromiter((weights[w] for words in texts for w in words), np.float32, len(places))
-    forward, backward = messages(np.ascontiguousarray(grid.reshape(-1, CHAIN).T), model.moves)
+    used = np.zeros(len(grid), bool)
+    used[places] = True
+    grid, used = (np.ascontiguousarray(part.reshape(-1, CHAIN).T) for part in (grid, used))
+    odds = odds_between_chains(grid, model.moves, used, [-(-n // CHAIN) for n in lengths])
+    forward, backward = messages(grid, model.moves, *odds, used)
     found = sigmoid(forward + backward).T.reshape(-1)[places]
     return np.split(found, np.cumsum(lengths)[:-1])
 
