@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import decontamination, language, near_duplicates, personal_data, tokens
-from wayline.llm.texts import read_documents
+from wayline.llm.texts import free_name, read_documents
 from wayline.operators.ids import written_copy
 from wayline.sources.tables import read_table
 
@@ -31,12 +31,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Ids may repeat or be missing, so id and text together tell documents apart.  Of rows
     with equal id and text one stays; a document without id gives way to one with an id.
     """
-    keyed = docs.withColumn("_key", F.struct(
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
-    groups = near_duplicates.similar_groups(keyed, "_key", size=5, similar=80)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.dropDuplicates(["_key"]).join(
-        first.distinct().hint("merge"), "_key", "left_semi").select(docs.columns)
+    groups = near_duplicates.similar_groups(keyed, key, size=5, similar=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return keyed.dropDuplicates([key]).join(
+        first.distinct().hint("merge"), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,8 +47,9 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data by the name of its kind."""
-    marked = docs.withColumn("spans", personal_data.personal_spans(F.col("text")))
-    clean = marked.withColumn("text", personal_data.redacted(F.col("text"), F.col("spans")))
+    spans = free_name(docs, "spans")
+    marked = docs.withColumn(spans, personal_data.personal_spans(F.col("text")))
+    clean = marked.withColumn("text", personal_data.redacted(F.col("text"), F.col(spans)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
