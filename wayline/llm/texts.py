@@ -28,6 +28,14 @@ def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if the table has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_rows(
     df: DataFrame,
     rows: Callable[[Iterable[tuple]], Iterator[tuple]],
