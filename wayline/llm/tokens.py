@@ -99,7 +99,7 @@ class WordTokens(dict):
             if len(self) > KNOWN_WORDS:
                 self.clear()
                 new = list(set(split))
-            encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
         return b"".join(map(self.__getitem__, split))
 
