@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from wayline.plans import documents, ingest, profile, quality, schedule
+from wayline.plans import documents, ingest, places, profile, quality, schedule
 from wayline.plans.sql import reference_sql
 from wayline.streaming import daily_counts, ingest_stream
 
@@ -34,6 +34,7 @@ JOBS = {
         "rank_hourly_places", "top_hourly_place", "weekly_schedule",
         "weekly_schedule_wide", "schedule_place_codes", "schedule_fill_counts",
         "schedule_load_audit", "schedule_before_after", "schedule_slot_confidence")},
+    "monthly_contacts": places.monthly_contacts,
     "daily_activity_counts_stream": daily_counts.daily_activity_counts_stream,
     "ingest_exports_stream": ingest_stream.ingest_exports_stream,
 }

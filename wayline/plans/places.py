@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayline.operators import occupancy, places
+from wayline.operators import contacts, occupancy, places
 from wayline.operators.analysis import with_parsed_times
 from wayline.sources.tables import read_visits
 
@@ -25,3 +25,8 @@ def visit_places(spark: SparkSession, tables_dir: str,
 def place_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most people present at the same time at every place, and when that first happened."""
     return occupancy.peak_occupancy(with_parsed_times(read_visits(spark, tables_dir)))
+
+
+def monthly_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many others a person met at shared places in each month."""
+    return contacts.monthly_contacts(with_parsed_times(read_visits(spark, tables_dir)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.time import parse_analysis_timestamp, utc_date
-from wayline.operators import analysis, reports, stats
+from wayline.operators import analysis, modes, reports, stats
 from wayline.sources.tables import read_segments, read_visits
 
 BY = ["subject_id"]
@@ -82,6 +82,19 @@ def travel_mode_bar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.travel_mode_counts(seg, BY, include_unknown=True)
 
 
+def infer_travel_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored trip with its known travel mode and the one inferred from other trips."""
+    return modes.infer_travel_modes(read_segments(spark, tables_dir)).select(
+        "id", "subject_id", "travel_mode", "inferred_mode")
+
+
+def completed_travel_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located trips per travel mode; trips of unknown mode count for their inferred one."""
+    trips = modes.infer_travel_modes(read_segments(spark, tables_dir))
+    complete = trips.withColumn("travel_mode", F.coalesce("travel_mode", "inferred_mode"))
+    return stats.travel_mode_counts(analysis.located_segments(complete), BY, include_unknown=True)
+
+
 def distinct_place_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct place names among located visits, NULL counting once."""
     vis = analysis.located_visits(read_visits(spark, tables_dir))
