@@ -42,6 +42,22 @@ def test_shared_chunks_and_odd_rows(spark):
     assert encode_documents(docs.limit(0), vocabulary_path(), with_decoded=True).collect() == []
 
 
+def test_plain_words_go_straight_to_the_merges(monkeypatch):
+    text = "Invented WORDS, aren't they? Ünd ΟΔΟΣ 123 J̌a"
+    expected, words = library(text), word_tokens(vocabulary_path())
+    words.clear()
+    monkeypatch.setattr(words, "tokenizer", None)
+    assert words.encode(text.encode()) == expected
+
+
+def test_words_with_any_character_equal_the_library():
+    words = word_tokens(vocabulary_path())
+    words.clear()
+    signs = [chr(k) for k in [*range(1, 0x600), *range(0x600, 0xD800, 37), *range(0xE000, 0x20000, 97)]]
+    for word in [f"A{sign}b{sign}" for sign in signs] + ["<|ENDOFTEXT|>", "x<|endoftext|>Y", "'S's", "!'s"]:
+        assert words.encode(word.encode()) == library(word), repr(word)
+
+
 def test_tokenizers_that_keep_blanks_are_refused():
     with pytest.raises(ValueError, match="white space"):
         word_tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -17,16 +17,22 @@ text has no tokens.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from hashlib import blake2b
+from unicodedata import normalize, ucd_3_2_0
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wayline.llm.texts import map_rows, read_documents, type_of
 
@@ -34,6 +40,17 @@ VOCABULARY = "word_bpe_49k.json"
 WINDOW_DOUBLINGS = 5  # the rolling hash covers 2**5 bytes
 CUT_MASK = np.uint32(0x7FF << 21)  # a cut every 2048 bytes on average
 MAX_CHUNK = 1 << 14
+WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PIECES_AND_LINES = regex.compile(rf"{WORD_PIECES}|\n")
+# What a tokenizer file does before its merges, if new words can be split here and go straight to them.
+PLAIN_STEPS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": WORD_PIECES}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "post_processor": None,
+}
 KNOWN_WORDS = 200_000  # words whose tokens a Python worker remembers at a time
 
 
@@ -77,6 +94,25 @@ def chunk_key(words: bytes) -> bytes:
     return blake2b(words, digest_size=16).digest()
 
 
+class ByteLetters(dict):
+    """For ``str.translate``: the letters that byte-level BPE writes for a character's bytes."""
+
+    def __init__(self):
+        super().__init__()
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.byte_level.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
+def has_plain_steps(path: str) -> bool:
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    return (all(parts[name] == step for name, step in PLAIN_STEPS.items())
+            and not any(token["normalized"] for token in parts["added_tokens"]))
+
+
 class WordTokens(dict):
     """Token ids of single words as little-endian bytes, encoded when first seen."""
 
@@ -85,6 +121,10 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.letters = self.tokenizer.model, ByteLetters()
+        self.plain = has_plain_steps(path)
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         if self.library(" a \n b ") != self.library("a") + self.library("b"):
             raise ValueError(f"{path}: tokens must not depend on white space")
 
@@ -99,10 +139,35 @@ class WordTokens(dict):
             if len(self) > KNOWN_WORDS:
                 self.clear()
                 new = list(set(split))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+            self.learn(new)
         return b"".join(map(self.__getitem__, split))
 
+    def learn(self, words: list[bytes]) -> None:
+        """Encodes new words.  Their pieces are remembered as words of their own."""
+        text = b"\n".join([*words, b""]).decode()
+        if not self.plain or self.special.search(text) or not self.settled(text):
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            self.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+            return
+        # The library lowers each character by itself; Python has another sigma for ends of words.
+        lower = normalize("NFC", text).replace("Σ", "σ").lower()
+        left, tokens = iter(words), b""
+        for piece in PIECES_AND_LINES.findall(lower):
+            if piece == "\n":
+                self[next(left)], tokens = tokens, b""
+                continue
+            key = piece.encode()
+            known = self.get(key)
+            if known is None:
+                ids = [token.id for token in self.model.tokenize(piece.translate(self.letters))]
+                known = self[key] = struct.pack(f"<{len(ids)}I", *ids)
+            tokens += known
+
+    @staticmethod
+    def settled(text: str) -> bool:
+        """Whether all characters have been in Unicode for so long that all libraries agree on them."""
+        return text.isascii() or all(ucd_3_2_0.category(c) != "Cn" for c in set(text))
+
     def join(self, before: bytes, middle: bytes, after: bytes) -> tuple[int, bytes, int]:
         """Tokens at a join between the words ``before`` and ``after``.
 
