@@ -30,6 +30,14 @@ def test_counts_equal_the_library(monkeypatch, slice_chars):
         assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False)), repr(text)
 
 
+def test_plain_words_go_straight_to_the_merges():
+    tokenizer = read_tokenizer(PATH)
+    counter = TokenCounter(tokenizer, single_tokens(tokenizer))
+    text = " Inventedly wordish,  isn't it?\n\n\tÜnbekanntes 12345 \n x "
+    counter.tokenizer = None
+    assert counter.count(text) == library(text)
+
+
 def test_nearly_all_of_the_vocabulary_is_single():
     tokenizer = read_tokenizer(PATH)
     single = single_tokens(tokenizer)

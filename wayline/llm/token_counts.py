@@ -2,9 +2,10 @@
 
 Most words of a text are tokens of the vocabulary as they stand.  Which vocabulary strings
 encode alone as exactly one token is proved once, by encoding each of them; the set is
-broadcast and is never larger than the vocabulary.  A text is then split into the pieces
-that the tokenizer would merge separately: pieces in the set count as one, and only the rest
-goes through the tokenizer's merges.
+broadcast and is never larger than the vocabulary.  A text is split at its blanks, and each
+word's count is remembered.  Only new words are split further, into the pieces that the
+tokenizer would merge separately: pieces in the set count as one, and only the rest goes
+through the tokenizer's merges.
 
 This holds for byte-level BPE files that split texts by the usual pattern and have no
 normaliser; others are refused.  Special strings inside a text count as the library treats
@@ -17,7 +18,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from unicodedata import category
 
 import regex
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wayline.llm.texts import map_rows, read_documents, type_of
+from wayline.llm.tokens import ByteLetters
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -36,7 +39,9 @@ PIECE = regex.compile(
 SLICE_CHARS = 1 << 18  # characters that are split at a time
 # White space behind a visible character always begins a piece of its own.
 PIECE_START = re.compile(r"(?<=\S)[ \n]")
-KNOWN_PIECES = 50_000  # merged pieces whose token counts a task remembers at a time
+# White space other than one blank between two words, with the word behind it.
+WIDE_SPACE = regex.compile(r"((?:\s{2,}|[^\S ])\S*)")
+KNOWN_PIECES = 200_000  # words, and merged pieces, whose token counts a task remembers at a time
 LONG_PIECE = 100
 
 
@@ -80,38 +85,67 @@ def text_slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+class KnownCounts:
+    """Token counts of strings, taken by ``count`` when first seen."""
+
+    def __init__(self, count: Callable[[list[str]], list[int]]):
+        self.count = count
+        self.known: dict[str, int] = {}
+
+    def of(self, strings: list[str]) -> list[int]:
+        new = set(strings).difference(self.known)
+        if new:
+            if len(self.known) > KNOWN_PIECES:
+                self.known.clear()
+                new = set(strings)
+            listed = list(new)
+            self.known.update(zip(listed, self.count(listed), strict=True))
+        counts = list(map(self.known.__getitem__, strings))
+        for string in new:
+            if len(string) > LONG_PIECE:
+                del self.known[string]
+        return counts
+
+
 class TokenCounter:
     """Counts tokens, given the strings that are known to be one token."""
 
     def __init__(self, tokenizer: Tokenizer, single: frozenset[str]):
         self.tokenizer, self.single = tokenizer, single
-        self.merged: dict[str, int] = {}
+        self.model, self.letters = tokenizer.model, ByteLetters()
+        self.merged = KnownCounts(self.merge)
+        self.words = KnownCounts(lambda words: self.parts([" " + word for word in words]))
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
-    def merge(self, pieces: list[str]) -> int:
-        """Tokens of the pieces that are no single token."""
-        new = {piece for piece in pieces if piece not in self.merged}
-        if new:
-            if len(self.merged) > KNOWN_PIECES:
-                self.merged.clear()
-                new = set(pieces)
-            found = self.tokenizer.encode_batch(list(new), add_special_tokens=False)
-            self.merged.update(zip(new, map(len, found), strict=True))
-        total = sum(map(self.merged.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > LONG_PIECE:
-                del self.merged[piece]
-        return total
+    def merge(self, pieces: list[str]) -> list[int]:
+        return [len(self.model.tokenize(piece.translate(self.letters))) for piece in pieces]
 
-    def plain(self, text: str) -> int:
-        """Tokens of a slice without special strings."""
+    def library(self, texts: list[str]) -> list[int]:
+        return list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def parts(self, parts: list[str]) -> list[int]:
+        """Tokens of each part of a text, if no piece crosses the ends of a part."""
         # Libraries disagree on the kind of characters that Unicode hasn't assigned.
+        text = "".join(parts)
         if not text.isascii() and any(category(c) == "Cn" for c in set(text)):
-            return len(self.tokenizer.encode(text, add_special_tokens=False))
-        pieces = PIECE.findall(text)
-        rest = [piece for piece in pieces if piece not in self.single]
-        return len(pieces) - len(rest) + (self.merge(rest) if rest else 0)
+            return self.library(parts)
+        split = [PIECE.findall(part) for part in parts]
+        rest = [[piece for piece in pieces if piece not in self.single] for pieces in split]
+        merged = iter(self.merged.of([piece for pieces in rest for piece in pieces]))
+        return [len(pieces) - len(left) + sum(islice(merged, len(left)))
+                for pieces, left in zip(split, rest, strict=True)]
+
+    def plain(self, text: str) -> int:
+        """Tokens of a slice without special strings."""
+        spaced = WIDE_SPACE.split(text)
+        others, words = spaced[1::2], []
+        for part in spaced[::2]:
+            first, *behind_blank = part.split(" ")
+            if first:
+                others.append(first)
+            words += behind_blank
+        return sum(self.words.of(words)) + sum(self.parts(others))
 
     def count(self, text: str) -> int:
         parts = self.special.split(text)
