@@ -100,6 +100,29 @@ def test_peak_occupancy(spark):
     assert_same_rows(found.columns, found.collect(), found.columns, plain_peaks(rows))
 
 
+def test_occupancy_of_overlapping_visits(spark):
+    def hour(n):
+        return dt.datetime(2020, 3, 1, tzinfo=UTC) + dt.timedelta(hours=n)
+
+    # Nested, repeated and touching visits, somebody without a name, a visit of several weeks.
+    rows = [("a", "p", hour(0), hour(9)), ("a", "p", hour(2), hour(3)), ("a", "p", hour(2), hour(3)),
+            ("a", "p", hour(9), hour(12)), ("b", "p", hour(12), hour(14)), (None, "p", hour(8), hour(10)),
+            (None, "p", hour(1), hour(2)), ("c", "q", hour(0), hour(800)), ("a", "q", hour(300), hour(300)),
+            ("a", None, hour(0), hour(1)), ("b", "r", hour(5), None), ("b", "r", None, hour(5))]
+    visits = spark.createDataFrame(rows, "subject_id string, place_id string, start_ts timestamp, end_ts timestamp")
+    found = occupancy.peak_occupancy(visits)
+    assert_same_rows(found.columns, found.collect(), found.columns, [
+        ("p", 2, hour(1), 180.0, 3), ("q", 1, hour(0), 48000.0, 1)])
+
+
+def test_occupancy_moves_visits_twice(spark, data_root):
+    found = places.place_peak_occupancy(spark, os.path.join(data_root, "sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The visits move per person and per place; levels, peaks and the people of a place are small.
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("Window ") == 2
+
+
 def test_stored_occupancy(spark, data_root):
     tables = os.path.join(data_root, "odd")
     visits = spark.read.parquet(f"{tables}/place_visits.parquet")

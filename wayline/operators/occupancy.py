place_peak_occupancy: move each visit twice instead of four times

Symptom: Finding the peak of every place shuffled 76 MB for 0.02 GB of stored visits.
Evidence: Arrivals and departures were separate rows before the first exchange, and grouping them by instant as well as by person and by place needed four exchanges of all of them.
Fix: A visit stays one row, cut to the part that the person's earlier visits don't cover, and is dealt out once per person and once per place and week. The running sum takes all moves of an instant together, so they needn't be grouped before it.
Effect: at 1 GB of input CPU 349 -> 293 s, shuffle 1.01 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 118 MB; at 6 GB of input CPU 988 -> 846 s, shuffle 6.40 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 302 -> 344 MB; with hot keys, at 1 GB of input CPU 382 -> 345 s, shuffle 0.95 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 168 -> 118 MB.

@@ -18,26 +18,28 @@ def peak_occupancy(visits: DataFrame) -> DataFrame:
     don't end after they start, are ignored.  A visit includes its start but not its end.
 
     Visits are cut into weeks, so that a busy place is spread over tasks: a week knows everybody
-    who is present in it.  Within a week, arrivals and departures are put in order twice, first
-    per person, so that overlapping visits count once, then over all people.
+    who is present in it.  Within a week, each person's visits are put in order first, and a visit
+    counts only from where earlier ones end, so that overlapping visits count once.
     """
     start, end = F.unix_micros("start_ts"), F.unix_micros("end_ts")
     spans = visits.where("place_id is not null and end_ts > start_ts").select(
         "place_id", "subject_id", start.alias("start"), end.alias("end"))
     week = F.explode(F.sequence(F.floor(F.col("start") / SLICE_MICROS), F.floor((F.col("end") - 1) / SLICE_MICROS)))
-    pieces = spans.select("*", week.alias("week"))
     first, last = F.col("week") * SLICE_MICROS, (F.col("week") + 1) * SLICE_MICROS
-    events = pieces.select("place_id", "week", "subject_id", F.explode(F.array(
-        F.struct(F.greatest("start", first).alias("at"), F.lit(1).alias("change")),
-        F.struct(F.least("end", last).alias("at"), F.lit(-1).alias("change")))).alias("e"))
-    own = events.groupBy("place_id", "week", "subject_id", "e.at").agg(F.sum("e.change").alias("change"))
-    person = Window.partitionBy("place_id", "week", "subject_id").orderBy("at")
-    present = own.withColumn("open", (F.sum("change").over(person) > 0).cast("int"))
-    moves = present.withColumn("move", F.col("open") - F.coalesce(F.lag("open").over(person), F.lit(0)))
-    totals = moves.groupBy("place_id", "week", "at").agg(F.sum("move").alias("move"))
+    pieces = spans.select("*", week.alias("week")).select(
+        "place_id", "week", "subject_id", F.greatest("start", first).alias("start"), F.least("end", last).alias("end"))
+    earlier = Window.partitionBy("place_id", "week", "subject_id").orderBy("start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    stays = pieces.withColumn("covered", F.max("end").over(earlier)).select(
+        "place_id", "week", F.greatest("start", "covered").alias("start"), "end").where("end > start")
+    # Dealt out before arrivals and departures are told apart, a stay moves as one row.
+    moves = stays.repartition("place_id", "week").select("place_id", "week", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("move")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("move")))))
+    # The sum includes all moves of the same instant.
     everybody = Window.partitionBy("place_id", "week").orderBy("at")
-    steps = totals.select("place_id", "at", F.sum("move").over(everybody).alias("people"),
-                          (F.lead("at").over(everybody) - F.col("at")).alias("micros"))
+    steps = moves.select("place_id", "at", F.sum("move").over(everybody).alias("people"),
+                         (F.lead("at").over(everybody) - F.col("at")).alias("micros"))
     levels = steps.where("people > 0").groupBy("place_id", "people").agg(
         F.min("at").alias("at"), F.sum("micros").alias("micros"))
     peaks = levels.groupBy("place_id").agg(F.max(F.struct("people", "at", "micros")).alias("peak"))
