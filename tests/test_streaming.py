@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.helpers import one_document
 from wayline.plans import ingest, profile, schedule
 from wayline.sources.tables import branch_tables, read_segments
 from wayline.streaming import common, daily_counts, ingest_stream, weekly_schedule
@@ -94,3 +95,19 @@ def test_ingest_stream_matches_batch_and_ids_grow(spark, data_root, scratch):
     members = spark.read.parquet(live)
     ingest_stream.ingest_batch(members, 0, (0, 0), stored, out)
     assert read_segments(spark, stored).count() == total
+
+
+def test_ingest_batches_continue_ids_without_reading_rows_again(spark, scratch, monkeypatch):
+    def not_needed(rows):
+        raise AssertionError("a batch knows its largest ids from writing them")
+
+    monkeypatch.setattr(ingest_stream, "_largest_id", not_needed)
+    trip, visit = {"activitySegment": {"confidence": "HIGH"}}, {"placeVisit": {"visitConfidence": 90}}
+    batches = [[trip, trip, visit], [], [visit, {"placeVisit": {"visitConfidence": 1}}], None, [trip, visit]]
+    for k, elements in enumerate(batches):
+        members = one_document(spark, {"timelineObjects": elements}, archive=f"exports/{k}.zip")
+        ingest_stream.ingest_batch(members if elements is not None else members.limit(0), k, (7, 0),
+                                   f"{scratch}/tables", f"{scratch}/out")
+    tops = spark.read.parquet(f"{scratch}/out/high_water").orderBy("batch_id").collect()
+    assert [(r.max_segment_id, r.max_visit_id) for r in tops] == [(9, 1), (9, 1), (9, 2), (9, 2), (10, 3)]
+    assert sorted(r.id for r in read_segments(spark, f"{scratch}/tables").collect()) == [8, 9, 10]

@@ -18,7 +18,7 @@ unique and larger than every id present before the run; within a batch they foll
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,6 +57,14 @@ def _earlier_high_water(spark: SparkSession, out_dir: str, batch_id: int) -> tup
     return row[0] or 0, row[1] or 0
 
 
+def _write_numbered(rows: DataFrame, folder: str, batch_id: int, top: int) -> int:
+    """Write a batch's new rows.  Returns the largest id up to now, ``top`` if there are none:
+    it is taken during the write, so that the rows needn't be read again."""
+    written = Observation()
+    write_batch(rows.observe(written, F.max("id").alias("top")), folder, batch_id)
+    return max(top, written.get["top"] or 0)
+
+
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,
@@ -84,20 +92,16 @@ def ingest_batch(
         seg_before, vis_before = _earlier_high_water(spark, out_dir, batch_id)
         seg_top = max(base_ids[0], seg_before)
         vis_top = max(base_ids[1], vis_before)
-        write_batch(timeline.new_segment_rows(entries, seg_top + 1, threshold), seg_out, batch_id)
-        write_batch(timeline.new_visit_rows(entries, vis_top + 1, threshold), vis_out, batch_id)
+        seg_top = _write_numbered(
+            timeline.new_segment_rows(entries, seg_top + 1, threshold), seg_out, batch_id, seg_top)
+        vis_top = _write_numbered(
+            timeline.new_visit_rows(entries, vis_top + 1, threshold), vis_out, batch_id, vis_top)
         write_batch(
             parsed.filter(F.col("status") != "ok").select(
                 "member_id", "subject_id", "archive_path", "member_path", "status", "content"),
             f"{out_dir}/quarantine", batch_id)
         write_batch(ingest_report(parsed, threshold), f"{out_dir}/report", batch_id)
-        # Read back only this batch's folders (partition pruning on batch_id).
-        this_batch = F.col("batch_id") == batch_id
-        seg_max = _largest_id(spark.read.parquet(seg_out).filter(this_batch))
-        vis_max = _largest_id(spark.read.parquet(vis_out).filter(this_batch))
-        high_water = spark.createDataFrame(
-            [(max(seg_top, seg_max), max(vis_top, vis_max))],
-            "max_segment_id long, max_visit_id long")
+        high_water = spark.createDataFrame([(seg_top, vis_top)], "max_segment_id long, max_visit_id long")
         write_batch(high_water, f"{out_dir}/high_water", batch_id)
         publish_version(spark, tables_dir, version, {name: [*folders[name], added[name]] for name in folders})
     finally:
