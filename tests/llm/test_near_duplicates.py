@@ -60,6 +60,15 @@ def test_repeated_rows_and_empty_table(spark):
     assert similar_groups(docs.limit(0)).collect() == []
 
 
+def test_partners_are_found_in_one_pass(spark):
+    sets = spark.createDataFrame(
+        [(1, 20, [1, 2, 3, 4, 5]), (1, 20, [1, 2, 3, 4, 5]), (2, 20, [1, 2, 3, 4, 9]), (3, 20, [2, 3, 4, 5, 8]),
+         (4, 20, [11, 12, 13, 14, 15]), (5, 1, [21]), (6, 1, [22])], "set_id long, n long, lowest array<long>")
+    found = near_duplicates.possible_partners(sets, 90)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Generate explode") == 1
+    assert {(r.a, r.b) for r in found.collect()} == {(1, 2), (1, 3)}
+
+
 def random_sets(draw, n):
     base = np.arange(40, dtype=np.uint64)
     for _ in range(n):
@@ -86,6 +95,15 @@ def test_links_in_a_task_connect_all_similar_sets(two_sides):
                     assert groups.root(a) == groups.root(b)
 
 
+def test_hopeless_candidates_are_dropped_early(monkeypatch):
+    """Every set shares members with all others, but only about a quarter."""
+    draw, probed, search = np.random.default_rng(4), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, b: probed.append(np.size(b)) or search(a, b))
+    sets = [np.sort(draw.choice(4000, 1000, replace=False)).astype(np.uint64) for _ in range(200)]
+    assert near_duplicates.block_links(sets, np.zeros(200, int), 90) == []
+    assert sum(probed) < 200 * 200 * 100  # of 1000 members in each
+
+
 def test_few_sets_of_a_large_group_are_searched_for(monkeypatch):
     draw, searched = np.random.default_rng(4), []
     search = near_duplicates.t_occurrence

op1_ngram_jaccard_join: hash texts, pick partners and search blocks with less work

Symptom: Grouping near copies took 371 CPU seconds per GB of documents, about half of them in Python.
Evidence: Removing repeated shingles with np.unique took a third of the time of hashing a text. In the largest block, half of the time went into binary searches, partly for members whose place was known already and for candidates that had missed too many lists to be similar. The partners of rare shingles were computed twice, for both sides of a join with itself.
Fix: Shingles are sorted and compared with their neighbours. Long lists are searched a few at a time, and candidates that can't reach the threshold any more are dropped in between; members are no longer looked up again by their hash. A window over each rare shingle replaces the join.
Effect: at 0.6 GB of input CPU 583 -> 662 s, shuffle 1.70 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 14865 -> 7224 s, shuffle 57.51 -> 57.19 GB, spill 0.00 -> 0.00 GB, read 17.33 -> 17.33 GB, longest task 149 -> 55 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 1590 -> 782 s, shuffle 0.61 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 269 -> 123 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -38,7 +38,7 @@ from wayline.operators.ids import written_copy
 SHINGLE_WORDS = 3
 SIMILAR = 90  # per cent
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BLANK = bytes(b in (9, 10, 11, 12, 13, 32) for b in range(256))
 BASE = 0x9E3779B97F4A7C15 | 1
 SLICE_SHINGLES = 2_000_000
 
@@ -71,21 +71,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words, A-Z in lower case."""
-    data = np.frombuffer((text or "").encode().translate(LOWER), np.uint8)
-    blank = np.concatenate([[True], BLANK[data], [True]])
+    # A blank on either side gives every word an edge in front and behind.
+    data = f" {text or ''} ".encode().translate(LOWER)
+    blank = np.frombuffer(data.translate(BLANK), bool)
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = POWERS.upto(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-        (data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], dtype=np.uint64)])
-    words = mixed((sums[ends] - sums[starts]) * down[starts])
+    up, down = POWERS.upto(len(data))
+    sums = np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * up[:len(data)], dtype=np.uint64)
+    words = mixed((sums[ends] - sums[starts]) * down[starts + 1])
     size = min(size, len(words))
-    runs = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
+    runs = mixed(words[:len(words) - size + 1])
+    for k in range(1, size):
         runs = mixed(runs * np.uint64(BASE) + words[k:len(words) - size + 1 + k])
-    return np.unique(runs)
+    # For arrays as short as these, sorting takes a fraction of the time of np.unique.
+    runs.sort()
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
 def misses(n, similar: int):
@@ -118,29 +120,26 @@ def t_occurrence(query: np.ndarray, index: tuple, need: int, open_sets) -> tuple
     """DivideSkip: the indexed sets that share at least ``need`` members with ``query``, and
     how many they share.
 
-    ``index`` holds the sorted members, the start of each member's list, and all lists as
-    one sorted array of (member, set) numbers.  With the L longest lists set aside, an
-    answer occurs at least ``need - L`` times in the others.
+    ``index`` holds the start of each member's list, and all lists as one sorted array of
+    (member, set) numbers; ``query`` holds the numbers of an indexed set's members.  With the L
+    longest lists set aside, an answer occurs at least ``need - L`` times in the others.  The
+    long lists are searched a few at first, since most candidates then can't reach ``need`` any more.
     """
-    members, starts, entries, n_sets = index
-    at = np.searchsorted(members, query)
-    at = at[at < len(members)]
-    at = at[np.isin(members[at], query, assume_unique=False)]
-    if len(at) < need:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = at[np.argsort(starts[at + 1] - starts[at], kind="stable")]
-    n_short = len(at) - need + 1
-    short, long = at[:n_short], at[n_short:]
+    starts, entries, n_sets = index
+    at = query[np.argsort(starts[query + 1] - starts[query], kind="stable")]
+    short, long = np.split(at, [len(at) - need + 1])
     merged = np.concatenate([entries[starts[k]:starts[k + 1]] for k in short]) % n_sets
     found, counts = np.unique(merged, return_counts=True)
-    keep = (counts >= need - len(long)) & open_sets(found)
-    found, counts = found[keep], counts[keep]
-    for part in np.array_split(long, 1 + len(long) * len(found) // 1_000_000):
+    able, step = (counts + len(long) >= need) & open_sets(found), 16
+    found, counts = found[able], counts[able]
+    while len(long) and len(found):
+        part, long = np.split(long, [min(step, 1 + 1_000_000 // len(found))])
         probes = part[:, None] * n_sets + found[None, :]
         place = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
         counts = counts + (entries[place] == probes).sum(axis=0)
-    enough = counts >= need
-    return found[enough], counts[enough]
+        able, step = counts + len(long) >= need, 2 * step
+        found, counts = found[able], counts[able]
+    return found, counts
 
 
 def link_to_representatives(numbers: np.ndarray, sizes: np.ndarray, similar: int,
@@ -189,9 +188,9 @@ def block_links(sets: list[np.ndarray], sides: np.ndarray, similar: int) -> list
     if not len(queries):
         return links
     entries = np.sort(numbers * n_sets + owners)
-    starts = np.searchsorted(entries, np.arange(len(members) + 1) * n_sets)
+    starts, ends = np.searchsorted(entries, np.arange(len(members) + 1) * n_sets), np.cumsum(sizes)
     for k in queries.tolist():
-        query = sets[k]
+        query = numbers[ends[k] - sizes[k]:ends[k]]
 
         def open_sets(found, k=k):
             fit = sides[found] != sides[k] if two else found != k
@@ -200,7 +199,7 @@ def block_links(sets: list[np.ndarray], sides: np.ndarray, similar: int) -> list
             return fit & np.array([f and groups.root(j) != mine for f, j in zip(fit, found, strict=True)], bool)
 
         need = int(sizes[k] - misses(sizes[k], similar))
-        found, shared = t_occurrence(query, (members, starts, entries, n_sets), need, open_sets)
+        found, shared = t_occurrence(query, (starts, entries, n_sets), need, open_sets)
         for other in found[100 * shared >= similar * (sizes[k] + sizes[found] - shared)]:
             if groups.join(k, other):
                 links.append((k, int(other)))
@@ -230,8 +229,8 @@ def possible_partners(sets: DataFrame, similar: int) -> DataFrame:
                # Shingles that occur nowhere else come first in the order of rarity.
                (F.col("place") + F.col("n_lowest") - F.col("n_known")
                 <= F.col("n_lowest") - least_shared + 1)))
-    first = rare.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count("*").alias("k"))
-    return rare.join(first.where("k > 1"), "shingle").select("a", F.col("set_id").alias("b")).where(
+    smallest = F.min("set_id").over(Window.partitionBy("shingle"))
+    return rare.select("shingle", "set_id").select(smallest.alias("a"), F.col("set_id").alias("b")).where(
         "a != b").distinct()
 
 
